@@ -93,6 +93,12 @@ def valid_prefix(parts: Column, min_parts: int) -> Column:
     return F.when(bad == 0, parts).otherwise(F.slice(parts, F.lit(1), bad - F.lit(1)))
 
 
+def _part(position: int):
+    """Element function taking part ``position`` of an entry (one-argument lambda, so
+    ``transform`` does not pass the element index)."""
+    return lambda p: F.get(p, position)
+
+
 def extract(df: DataFrame, spec: HistorySpec, keep_parts: bool = False) -> DataFrame:
     """Add the spec's output arrays (and truncation flag) to ``df``.
 
@@ -102,7 +108,7 @@ def extract(df: DataFrame, spec: HistorySpec, keep_parts: bool = False) -> DataF
     tmp = f"__parts_{spec.column}"
     out = df.withColumn(tmp, split_history(spec.column, spec.entry_sep, spec.part_sep))
     kept = F.coalesce(valid_prefix(F.col(tmp), spec.min_parts), F.array().cast("array<array<string>>"))
-    cols = {name: F.transform(kept, lambda p, i=pos: F.get(p, i)) for name, pos in spec.outputs.items()}
+    cols = {name: F.transform(kept, _part(pos)) for name, pos in spec.outputs.items()}
     if spec.truncated_flag:
         cols[spec.truncated_flag] = F.coalesce(first_bad_position(F.col(tmp), spec.min_parts) > 0, F.lit(False))
     out = out.withColumns(cols)

@@ -8,14 +8,14 @@ WITH ver AS (
            WHEN email_hist = '' THEN ['']
            WHEN regexp_replace(email_hist, ',+$', '') = '' THEN []::VARCHAR[]
            ELSE string_split(regexp_replace(email_hist, ',+$', ''), ',') END,
-      e -> CASE WHEN e = '' THEN [''] WHEN regexp_replace(e, ':+$', '') = '' THEN []::VARCHAR[]
+      lambda e: CASE WHEN e = '' THEN [''] WHEN regexp_replace(e, ':+$', '') = '' THEN []::VARCHAR[]
                 ELSE string_split(regexp_replace(e, ':+$', ''), ':') END) AS ep
   FROM ver
 ), cut AS (
-  SELECT doc_key, updated_at, ep, coalesce(list_position(list_transform(ep, p -> len(p) < 1), true), 0) AS ebad FROM split
+  SELECT doc_key, updated_at, ep, coalesce(list_position(list_transform(ep, lambda p: len(p) < 1), true), 0) AS ebad FROM split
 ), em AS (
   SELECT doc_key, updated_at,
-    coalesce(list_transform(CASE WHEN ebad = 0 THEN ep ELSE ep[1:ebad - 1] END, p -> p[1]), []::VARCHAR[]) AS email_addr,
+    coalesce(list_transform(CASE WHEN ebad = 0 THEN ep ELSE ep[1:ebad - 1] END, lambda p: p[1]), []::VARCHAR[]) AS email_addr,
     lag(updated_at) OVER (PARTITION BY doc_key ORDER BY updated_at) AS prev_at
   FROM cut
 ), pairs AS (

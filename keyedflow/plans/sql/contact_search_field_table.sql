@@ -9,26 +9,26 @@ WITH cur AS (
            WHEN email_hist = '' THEN ['']
            WHEN regexp_replace(email_hist, ',+$', '') = '' THEN []::VARCHAR[]
            ELSE string_split(regexp_replace(email_hist, ',+$', ''), ',') END,
-      e -> CASE WHEN e = '' THEN [''] WHEN regexp_replace(e, ':+$', '') = '' THEN []::VARCHAR[]
+      lambda e: CASE WHEN e = '' THEN [''] WHEN regexp_replace(e, ':+$', '') = '' THEN []::VARCHAR[]
                 ELSE string_split(regexp_replace(e, ':+$', ''), ':') END) AS ep,
     list_transform(
       CASE WHEN phn_hist IS NULL THEN NULL
            WHEN phn_hist = '' THEN ['']
            WHEN regexp_replace(phn_hist, ',+$', '') = '' THEN []::VARCHAR[]
            ELSE string_split(regexp_replace(phn_hist, ',+$', ''), ',') END,
-      e -> CASE WHEN e = '' THEN [''] WHEN regexp_replace(e, ':+$', '') = '' THEN []::VARCHAR[]
+      lambda e: CASE WHEN e = '' THEN [''] WHEN regexp_replace(e, ':+$', '') = '' THEN []::VARCHAR[]
                 ELSE string_split(regexp_replace(e, ':+$', ''), ':') END) AS pp
   FROM cur
 ), cut AS (
   SELECT doc_key, ep, pp,
-    coalesce(list_position(list_transform(ep, p -> len(p) < 1), true), 0) AS ebad,
-    coalesce(list_position(list_transform(pp, p -> len(p) < 3), true), 0) AS pbad
+    coalesce(list_position(list_transform(ep, lambda p: len(p) < 1), true), 0) AS ebad,
+    coalesce(list_position(list_transform(pp, lambda p: len(p) < 3), true), 0) AS pbad
   FROM split
 ), fields AS (
   SELECT doc_key,
-    coalesce(list_transform(CASE WHEN ebad = 0 THEN ep ELSE ep[1:ebad - 1] END, p -> p[1]), []::VARCHAR[]) AS email_addr,
-    coalesce(list_transform(CASE WHEN pbad = 0 THEN pp ELSE pp[1:pbad - 1] END, p -> p[2]), []::VARCHAR[]) AS phn_country_cd,
-    coalesce(list_transform(CASE WHEN pbad = 0 THEN pp ELSE pp[1:pbad - 1] END, p -> p[3]), []::VARCHAR[]) AS phn_num,
+    coalesce(list_transform(CASE WHEN ebad = 0 THEN ep ELSE ep[1:ebad - 1] END, lambda p: p[1]), []::VARCHAR[]) AS email_addr,
+    coalesce(list_transform(CASE WHEN pbad = 0 THEN pp ELSE pp[1:pbad - 1] END, lambda p: p[2]), []::VARCHAR[]) AS phn_country_cd,
+    coalesce(list_transform(CASE WHEN pbad = 0 THEN pp ELSE pp[1:pbad - 1] END, lambda p: p[3]), []::VARCHAR[]) AS phn_num,
     ebad > 0 AS email_truncated,
     pbad > 0 AS phone_truncated
   FROM cut
