@@ -58,9 +58,70 @@ def decode_value(df: DataFrame, keep: Sequence[str] = (), name: str = "value") -
     return df.select(*keep, F.col("value").cast("string").alias(name))
 
 
+# Parser options that accept only standard JSON (RFC 8259): no single quotes, comments,
+# NaN/Infinity, leading zeros, unquoted names or control characters, or arbitrary escapes.
+STRICT_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedControlChars": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowComments": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+}
+
+_JSON_WS = "[ \t\n\r]*"
+
+
+def json_is_complete(text: Column | str) -> Column:
+    """True when the text holds exactly one JSON value and nothing after it.
+
+    Wrapping the text as the only element of an array, and then as the first of two, only
+    gives arrays of one and two elements when nothing follows the value: trailing text, a
+    second value or a stray bracket all change the count or break the array."""
+    t = _col(text)
+    one = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
+    two = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]")))
+    return (one == 1) & (two == 2)
+
+
+def json_is_valid(text: Column | str) -> Column:
+    """True when the text is one valid JSON value (RFC 8259); null text gives null.
+
+    The value is parsed strictly as the member of a one-field object, so any JSON type is
+    accepted, and :func:`json_is_complete` rejects anything after it."""
+    t = _col(text)
+    wrapped = F.from_json(F.concat(F.lit('{"x":'), t, F.lit("}")), "x string", STRICT_JSON_OPTIONS)
+    is_null_literal = t.rlike(f"^{_JSON_WS}null{_JSON_WS}$")
+    ok = json_is_complete(t) & wrapped.isNotNull() & (wrapped["x"].isNotNull() | is_null_literal)
+    return F.when(t.isNotNull(), F.coalesce(ok, F.lit(False)))
+
+
+def json_root_is_object(text: Column | str) -> Column:
+    """True when the first non-blank character is ``{`` (meaningful for valid JSON)."""
+    return _col(text).rlike(f"^{_JSON_WS}\\{{")
+
+
 def parse_json(text: Column | str, schema: T.StructType = PERSON_SCHEMA) -> Column:
-    """Struct parsed from JSON text against a fixed schema; never fails the row."""
-    return F.from_json(_col(text), schema, {"mode": "PERMISSIVE"})
+    """Struct parsed from JSON text against a fixed schema; never fails the row.
+
+    Text that is not exactly one valid JSON value gives a null struct, so truncated text or
+    text with trailing characters never yields partial fields."""
+    t = _col(text)
+    return F.when(json_is_valid(t), F.from_json(t, schema, STRICT_JSON_OPTIONS))
+
+
+def reject_reason(value: Column | str, text: Column | str, key_field: str = "firstname") -> Column:
+    """Why a record gives no keyed row: ``null_value``, ``invalid_json``, ``not_object`` or
+    ``no_<key_field>`` (the first that applies)."""
+    t = _col(text)
+    return (
+        F.when(_col(value).isNull(), F.lit("null_value"))
+        .when(~json_is_valid(t), F.lit("invalid_json"))
+        .when(~json_root_is_object(t), F.lit("not_object"))
+        .otherwise(F.lit(f"no_{key_field}"))
+    )
 
 
 def person_fields(df: DataFrame, text: str = "value_text", schema: T.StructType = PERSON_SCHEMA) -> DataFrame:

@@ -16,7 +16,6 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 NANOS_PER_MILLI = 1_000_000
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -37,7 +36,8 @@ def trunc_div(value: Column | str, divisor: int) -> Column:
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock reading of an instant, as ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_NTZ)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
 
 
 def utc_date(ts: Column | str) -> Column:
