@@ -57,8 +57,9 @@ def ensure_table(spark: SparkSession, table: KeyedTable) -> None:
 
 
 def null_key(table: KeyedTable):
+    """True for rows that cannot be placed in the table: a null key or ordering column."""
     cond = F.lit(False)
-    for k in table.keys:
+    for k in tuple(table.keys) + tuple(table.order_by):
         cond = cond | F.col(k).isNull()
     return cond
 
@@ -72,7 +73,7 @@ def upsert(
 ) -> None:
     """Write ``df`` into ``table`` as write ``write_id``; a repeated key replaces its row.
 
-    Rows with a null key go to ``reject_path`` (as Parquet under ``write=<write_id>``) when
+    Rows with a null key (or a null ordering column) go to ``reject_path`` (as Parquet under ``write=<write_id>``) when
     given; otherwise they make the write fail with :class:`NullKeyError` before any row is
     written.  ``seq`` orders writes whose rows tie on the table's ordering columns; it defaults
     to the current time in nanoseconds.
@@ -94,9 +95,13 @@ def upsert(
         rows.unpersist()
 
 
-def read_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    """The table's current rows: per key, the last write by its ordering columns."""
+def read_table(spark: SparkSession, table: KeyedTable, exclude_write: str | None = None) -> DataFrame:
+    """The table's current rows: per key, the last write by its ordering columns.
+
+    ``exclude_write`` leaves one write out (pruned by folder, its files are not read)."""
     stored = spark.read.schema(_stored_schema(table).add(WRITE, T.StringType())).parquet(table.path)
+    if exclude_write is not None:
+        stored = stored.where(F.col(WRITE) != F.lit(exclude_write))
     latest = latest_by_key(stored.drop(WRITE), table.keys, tuple(table.order_by) + (SEQ,))
     return latest.drop(SEQ)
 
