@@ -144,15 +144,17 @@ def encode_messages(
     id_col: str,
     fields: Sequence[str | Column],
     topic: str | None = None,
+    carry: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Keyed compact JSON messages: key ``key_prefix + id`` and a JSON object of ``fields`` in
     order.  Null fields are left out of the object; strings are written as stored, with
-    standard JSON escaping and non-ASCII characters as UTF-8."""
+    standard JSON escaping and non-ASCII characters as UTF-8.  ``carry`` columns are kept
+    beside the message (for example to build an envelope)."""
     cols = [F.concat(F.lit(key_prefix), F.col(id_col).cast("string")).alias("key"),
             F.to_json(F.struct(*fields)).alias("value")]
     if topic is not None:
         cols.append(F.lit(topic).alias("topic"))
-    return df.select(*cols)
+    return df.select(*cols, *carry)
 
 
 def person_messages(persons: DataFrame, topic: str = PERSON_TOPIC) -> DataFrame:

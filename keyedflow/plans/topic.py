@@ -14,12 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyedflow.functions.messages import PERSON_SCHEMA, PERSON_TOPIC, RECORD_ID, parse_json, reject_reason
+from keyedflow.functions.messages import (
+    ENVELOPE_SCHEMA,
+    PERSON_SCHEMA,
+    PERSON_TOPIC,
+    RECORD_ID,
+    parse_json,
+    person_messages,
+    reject_reason,
+)
 from keyedflow.functions.timeutil import MICROS_PER_HOUR, epoch_nanos, floor_div, floor_timestamp, trunc_div, utc_date
 from keyedflow.operators.latest import latest_by_key
 from keyedflow.operators.sequence import neighbour, running_max_before, value_runs_missing
 from keyedflow.operators.stats import approx_distinct
-from keyedflow.workspace import table_path
+from keyedflow.sources.topic import write_topic
+from keyedflow.workspace import new_work_dir, table_path
 
 OFFSET_BUCKET = 1 << 16
 PERSON_ORDER = ["timestamp", "partition", "offset"]
@@ -208,3 +217,14 @@ def message_write_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's write time as epoch nanoseconds."""
     recs = distinct_records(read_messages(spark, data_dir), ["topic", "partition", "offset", "timestamp"])
     return recs.select("topic", "partition", "offset", epoch_nanos("timestamp").alias("write_ns"))
+
+
+def person_topic_publish(spark: SparkSession, data_dir: str, topic: str = PERSON_TOPIC) -> DataFrame:
+    """Publish every person as a keyed compact JSON message to the person topic (offline: an
+    envelope folder); the job fails unless every record was delivered.  Returns the delivered
+    ``key, value, topic`` as text."""
+    persons = spark.read.parquet(table_path(data_dir, "persons"))
+    target = f"{new_work_dir(spark, 'person_topic_publish')}/topic"
+    write_topic(person_messages(persons, topic), target)
+    published = spark.read.schema(ENVELOPE_SCHEMA).parquet(target)
+    return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "topic")
