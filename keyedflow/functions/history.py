@@ -15,6 +15,8 @@ entry contributes its country code and number together or not at all, so both ar
 have the same length.  A null history gives empty arrays.
 
 Everything is a higher-order array expression evaluated in the JVM; no Python runs per row.
+Each stage (split, cut position, kept entries) is its own projected column, so Catalyst keeps
+them as separate projections and every stage runs once per row.
 """
 
 from __future__ import annotations
@@ -68,7 +70,10 @@ def java_split(text: Column | str, sep: str) -> Column:
     """Split like Java's one-argument ``split`` on a literal separator (see module doc)."""
     t = _col(text)
     literal = re.escape(sep)
-    stripped = F.regexp_replace(t, f"(?:{literal})+$", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(t, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(t, f"(?:{literal})+$", "")
     return (
         F.when(t.isNull(), F.lit(None).cast("array<string>"))
         .when(t == F.lit(""), F.array(F.lit("")))
@@ -105,13 +110,15 @@ def extract(df: DataFrame, spec: HistorySpec, keep_parts: bool = False) -> DataF
     The history is split once into a helper column and reused by every output, so the split
     runs a single time per row.
     """
-    tmp = f"__parts_{spec.column}"
+    tmp, bad, kept = f"__parts_{spec.column}", f"__bad_{spec.column}", f"__kept_{spec.column}"
     out = df.withColumn(tmp, split_history(spec.column, spec.entry_sep, spec.part_sep))
-    kept = F.coalesce(valid_prefix(F.col(tmp), spec.min_parts), F.array().cast("array<array<string>>"))
-    cols = {name: F.transform(kept, _part(pos)) for name, pos in spec.outputs.items()}
+    out = out.withColumn(bad, first_bad_position(F.col(tmp), spec.min_parts))
+    prefix = F.when(F.col(bad) == 0, F.col(tmp)).otherwise(F.slice(F.col(tmp), F.lit(1), F.col(bad) - F.lit(1)))
+    out = out.withColumn(kept, F.coalesce(prefix, F.array().cast("array<array<string>>")))
+    cols = {name: F.transform(F.col(kept), _part(pos)) for name, pos in spec.outputs.items()}
     if spec.truncated_flag:
-        cols[spec.truncated_flag] = F.coalesce(first_bad_position(F.col(tmp), spec.min_parts) > 0, F.lit(False))
-    out = out.withColumns(cols)
+        cols[spec.truncated_flag] = F.coalesce(F.col(bad) > 0, F.lit(False))
+    out = out.withColumns(cols).drop(bad, kept)
     return out if keep_parts else out.drop(tmp)
 
 

@@ -41,25 +41,37 @@ def read_contact_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "contact_docs"))
 
 
-def current_docs(docs: DataFrame) -> DataFrame:
-    """The current version of every document, all columns, nulls included."""
+def current_docs(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current version of every document, nulls included.  ``columns`` limits the
+    columns carried through the reduction (and so read from storage); copies are equal, so
+    the choice does not change which version wins."""
+    if columns is not None:
+        docs = docs.select(KEY, VERSION, *[c for c in columns if c not in (KEY, VERSION)])
     return latest_by_key(docs, [KEY], [VERSION])
 
 
-def contact_fields(docs: DataFrame) -> DataFrame:
-    """Search fields of the current version of every document."""
-    return search_fields(current_docs(docs), KEY)
+def contact_fields(docs: DataFrame, histories: tuple[str, ...] = ("email_hist", "phn_hist")) -> DataFrame:
+    """Search fields of the current version of every document, reading only the history
+    columns named (the outputs of the others are empty)."""
+    present = [c for c in histories if c in docs.columns]
+    return search_fields(current_docs(docs, present), KEY)
+
+
+def _explode(col: str):
+    # explode_outer keeps the optimizer from inferring a size filter, which would evaluate
+    # the extraction a second time; empty arrays then give one null that is filtered out.
+    return F.explode_outer(col)
 
 
 def email_values(fields: DataFrame) -> DataFrame:
     """``doc_key, email``: one row per element of ``email_addr`` (repeats kept)."""
-    return fields.select(KEY, F.explode(EMAIL_ADDR).alias("email"))
+    return fields.select(KEY, _explode(EMAIL_ADDR).alias("email")).where(F.col("email").isNotNull())
 
 
 def phone_values(fields: DataFrame) -> DataFrame:
     """``doc_key, country_cd, phone_num``: the two phone arrays paired by position."""
     pairs = F.arrays_zip(F.col(PHONE_COUNTRY_CD).alias("c"), F.col(PHONE_NUM).alias("n"))
-    return fields.select(KEY, F.explode(pairs).alias("p")).select(
+    return fields.select(KEY, _explode(pairs).alias("p")).where(F.col("p").isNotNull()).select(
         KEY, F.col("p.c").alias("country_cd"), F.col("p.n").alias("phone_num")
     )
 
@@ -94,14 +106,16 @@ def contact_search_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_field_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed history columns of each current document as ``doc_key, field, packed``.
     Only columns named exactly like a history column are routed."""
-    docs = current_docs(read_contact_docs(spark, data_dir))
+    docs = read_contact_docs(spark, data_dir)
     names = [s.column for s in routed_specs(docs, CONTACT_SPECS)]
+    docs = current_docs(docs, names)
     return docs.unpivot([KEY], names, "field", "packed")
 
 
 def history_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every routed history, malformed ones included, with its parts."""
-    docs = current_docs(read_contact_docs(spark, data_dir))
+    docs = read_contact_docs(spark, data_dir)
+    docs = current_docs(docs, [s.column for s in routed_specs(docs, CONTACT_SPECS)])
     parts = [
         docs.select(KEY, F.lit(s.column).alias("field"), F.posexplode(split_history(s.column, s.entry_sep, s.part_sep)).alias("entry_pos", "parts"))
         for s in routed_specs(docs, CONTACT_SPECS)
@@ -115,7 +129,8 @@ def history_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_truncated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current documents whose history holds a malformed entry: where the first one is and
     how many entries the cut dropped."""
-    docs = current_docs(read_contact_docs(spark, data_dir))
+    docs = read_contact_docs(spark, data_dir)
+    docs = current_docs(docs, [s.column for s in routed_specs(docs, CONTACT_SPECS)])
     outs = []
     for s in routed_specs(docs, CONTACT_SPECS):
         parts = split_history(s.column, s.entry_sep, s.part_sep)
@@ -145,8 +160,10 @@ def contact_search_field_table(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY,
         F.explode(F.array(*[F.struct(F.lit(a).alias("field"), F.col(a).alias("vals")) for a in FIELD_ARRAYS])).alias("f"),
     )
-    table = stacked.select(KEY, F.col("f.field").alias("field"), F.posexplode("f.vals").alias("pos", "value")).withColumn(
-        "pos", F.col("pos").cast("int")
+    table = (
+        stacked.select(KEY, F.col("f.field").alias("field"), F.posexplode_outer("f.vals").alias("pos", "value"))
+        .where(F.col("pos").isNotNull())
+        .withColumn("pos", F.col("pos").cast("int"))
     )
     out = new_work_dir(spark, "contact_search_field_table")
     table.write.partitionBy("field").parquet(out)
@@ -156,7 +173,7 @@ def contact_search_field_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def email_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value-to-key lookup: each address with the documents that carry it, written sorted
     by address."""
-    fields = contact_fields(read_contact_docs(spark, data_dir))
+    fields = contact_fields(read_contact_docs(spark, data_dir), ("email_hist",))
     lookup = email_values(fields).select("email", KEY).distinct()
     out = new_work_dir(spark, "email_value_lookup")
     write_sorted(lookup, out, ["email", KEY])
@@ -165,7 +182,7 @@ def email_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value-to-key lookup: each (country code, number) with the documents that carry it."""
-    fields = contact_fields(read_contact_docs(spark, data_dir))
+    fields = contact_fields(read_contact_docs(spark, data_dir), ("phn_hist",))
     lookup = phone_values(fields).select("country_cd", "phone_num", KEY).distinct()
     out = new_work_dir(spark, "phone_value_lookup")
     write_sorted(lookup, out, ["phone_num", "country_cd", KEY])
@@ -190,7 +207,7 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses and documents per e-mail domain (the lower-cased text after the last @)."""
-    emails = email_values(contact_fields(read_contact_docs(spark, data_dir)))
+    emails = email_values(contact_fields(read_contact_docs(spark, data_dir), ("email_hist",)))
     domain = F.lower(F.substring_index("email", "@", -1))
     with_domain = emails.where(F.col("email").contains("@")).withColumn("domain", domain).where(F.col("domain") != "")
     return with_domain.groupBy("domain").agg(
@@ -200,7 +217,7 @@ def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers, distinct numbers and documents per country code."""
-    phones = phone_values(contact_fields(read_contact_docs(spark, data_dir)))
+    phones = phone_values(contact_fields(read_contact_docs(spark, data_dir), ("phn_hist",)))
     return phones.groupBy(F.col("country_cd")).agg(
         F.count(F.lit(1)).alias("numbers"),
         F.countDistinct("phone_num").alias("distinct_numbers"),
@@ -210,7 +227,7 @@ def phone_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_emails(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of the distinct non-empty addresses of current documents."""
-    emails = email_values(contact_fields(read_contact_docs(spark, data_dir))).where(F.col("email") != "")
+    emails = email_values(contact_fields(read_contact_docs(spark, data_dir), ("email_hist",))).where(F.col("email") != "")
     return emails.agg(approx_distinct("email", rsd).cast("double").alias("emails_estimate"))
 
 
