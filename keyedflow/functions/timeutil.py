@@ -22,16 +22,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def floor_div(value: Column | str, divisor: int) -> Column:
-    """Integer division rounding toward negative infinity (exact for 64-bit values)."""
-    v = _col(value)
-    return ((v - F.pmod(v, F.lit(divisor))) / F.lit(divisor)).cast("long")
+def trunc_div(value: Column | str, divisor: int) -> Column:
+    """Integer division truncating toward zero (SQL ``div``), exact for 64-bit values."""
+    return F.call_function("div", _col(value), F.lit(divisor))
 
 
-def trunc_div(value: Column | str, divisor: int) -> Column:
-    """Integer division truncating toward zero, like Java's ``/`` and SQL ``div``."""
+def floor_div(value: Column | str, divisor: int) -> Column:
+    """Integer division rounding toward negative infinity, exact for 64-bit values."""
     v = _col(value)
-    return ((v - (v % F.lit(divisor))) / F.lit(divisor)).cast("long")
+    return trunc_div(v - F.pmod(v, F.lit(divisor)), divisor)
 
 
 def utc_wall_clock(ts: Column | str) -> Column:

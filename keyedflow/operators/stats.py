@@ -17,21 +17,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def value_histogram(df: DataFrame, group: Sequence[str], value: str, count: str = "__c") -> DataFrame:
+    """``group..., value, count``: how often each non-null value occurs per group."""
+    return df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias(count))
+
+
 def nearest_rank_percentiles(
     df: DataFrame,
     group: Sequence[str],
     value: str,
     quantiles: dict[str, float],
+    summary: bool = False,
 ) -> DataFrame:
     """Per group the nearest-rank quantiles of non-null ``value``: ``group..., <name>`` for
-    each entry of ``quantiles`` (a name to ``q`` map)."""
+    each entry of ``quantiles`` (a name to ``q`` map).  With ``summary`` the same pass adds
+    ``n``, ``min``, ``max`` and ``mean``."""
     group = list(group)
-    hist = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__c"))
+    hist = value_histogram(df, group, value)
     w_run = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     w_all = Window.partitionBy(*group)
     cum = hist.withColumns({"__cum": F.sum("__c").over(w_run), "__n": F.sum("__c").over(w_all)})
     aggs = [F.min(F.when(F.col("__cum") >= F.ceil(F.lit(q) * F.col("__n")), F.col(value))).alias(name)
             for name, q in quantiles.items()]
+    if summary:
+        aggs += [
+            F.max("__n").cast("long").alias("n"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+            (F.sum(F.col(value) * F.col("__c")) / F.max("__n")).cast("double").alias("mean"),
+        ]
     return cum.groupBy(*group).agg(*aggs)
 
 

@@ -160,14 +160,9 @@ def lag_summary_by_site_pair(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("site_id").alias("w_site"), F.col("read_site_id").alias("r_site"), "lag_ms"
     )
     group = ["w_site", "r_site"]
-    basic = lags.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("writes"),
-        F.min("lag_ms").alias("min_lag_ms"),
-        F.max("lag_ms").alias("max_lag_ms"),
-        F.avg("lag_ms").alias("mean_lag_ms"),
-    )
-    pct = nearest_rank_percentiles(lags, group, "lag_ms", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
-    named = _name_sites(basic.join(pct, group), read_sites(spark, data_dir), {"w_site": "write_site", "r_site": "read_site"})
+    stats = nearest_rank_percentiles(lags, group, "lag_ms", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}, summary=True)
+    stats = stats.withColumnsRenamed({"n": "writes", "min": "min_lag_ms", "max": "max_lag_ms", "mean": "mean_lag_ms"})
+    named = _name_sites(stats, read_sites(spark, data_dir), {"w_site": "write_site", "r_site": "read_site"})
     return named.select(
         "write_site", "read_site", "writes", "min_lag_ms", "max_lag_ms", "mean_lag_ms", "p50_ms", "p95_ms", "p99_ms"
     )
