@@ -106,10 +106,11 @@ def json_root_is_object(text: Column | str) -> Column:
 def parse_json(text: Column | str, schema: T.StructType = PERSON_SCHEMA) -> Column:
     """Struct parsed from JSON text against a fixed schema; never fails the row.
 
-    Text that is not exactly one valid JSON value gives a null struct, so truncated text or
-    text with trailing characters never yields partial fields."""
+    The strict parser gives null fields for malformed text, and :func:`json_is_complete`
+    turns away text with anything after the value, so truncated text or text with trailing
+    characters never yields partial fields."""
     t = _col(text)
-    return F.when(json_is_valid(t), F.from_json(t, schema, STRICT_JSON_OPTIONS))
+    return F.when(json_is_complete(t), F.from_json(t, schema, STRICT_JSON_OPTIONS))
 
 
 def reject_reason(value: Column | str, text: Column | str, key_field: str = "firstname") -> Column:
