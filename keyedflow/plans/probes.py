@@ -275,3 +275,11 @@ def probe_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the write log into a new keyed probe table and return the table."""
     root = new_work_dir(spark, "probe_log_load")
     return load_probe_log(spark, read_writes(spark, data_dir), probe_table(f"{root}/probe/writes"), f"{root}/rejects")
+
+
+def lag_percentiles_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank lag percentiles per probe run and read site of the first sighting,
+    to compare runs with each other."""
+    lags = _seen_lags(spark, data_dir, with_site=True).select("run_id", "read_site_id", "lag_ms")
+    stats = nearest_rank_percentiles(lags, ["run_id", "read_site_id"], "lag_ms", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}, summary=True)
+    return stats.select("run_id", "read_site_id", F.col("n").alias("writes"), "p50_ms", "p95_ms", "p99_ms", F.col("max").alias("max_lag_ms"))

@@ -140,3 +140,22 @@ def reading_value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
     table = readings_table(read_reading_files(spark, data_dir)).where(F.col("value1").isNotNull())
     q = table.groupBy("entry_date").agg(approx_percentiles("value1", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return q.select("entry_date", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def reading_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of corrections: every keyed line whose three values differ (nulls compared as
+    values) from the previous write of the same key, in write order (file time, file path,
+    line).  The first write of a key is listed with null previous values."""
+    from keyedflow.functions.timeutil import MICROS_PER_HOUR, floor_div
+    from keyedflow.operators.sequence import neighbour
+
+    lines = keyed_lines(parse_readings(read_reading_files(spark, data_dir).select("file_path", "modified_at", "body")))
+    lines = lines.select(*KEY_COLUMNS, *FILE_ORDER, "value1", "value2", "value3")
+    values = ["value1", "value2", "value3"]
+    hour = floor_div(F.unix_micros("modified_at"), MICROS_PER_HOUR)
+    with_prev = neighbour(lines, list(KEY_COLUMNS), list(FILE_ORDER), hour, values, "prev", "prev_")
+    same = F.lit(True)
+    for v in values:
+        same = same & F.col(v).eqNullSafe(F.col(f"prev_{v}"))
+    changed = with_prev.where(~F.col("prev_exists") | ~same)
+    return changed.select(*KEY_COLUMNS, "file_path", "line_no", "modified_at", *values, *[f"prev_{v}" for v in values])
