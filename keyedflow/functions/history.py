@@ -165,3 +165,25 @@ def search_fields(df: DataFrame, key: str, specs=CONTACT_SPECS) -> DataFrame:
         cols += list(spec.outputs)
     cols += [s.truncated_flag for s in specs if s.truncated_flag]
     return out.select(*cols)
+
+
+def route_fields(df: DataFrame, key: str, specs=CONTACT_SPECS) -> DataFrame:
+    """``key, field, packed``: the routed history columns of each row stacked into one long
+    table (null values kept).  Columns are matched by exact name."""
+    names = [s.column for s in routed_specs(df, specs)]
+    return df.unpivot([key], names, "field", "packed")
+
+
+def field_table(fields: DataFrame, key: str, arrays) -> DataFrame:
+    """``key, field, pos, value``: every element of the named array columns filed under its
+    field name and 0-based position, empty strings included."""
+    stacked = fields.select(
+        key, F.explode(F.array(*[F.struct(F.lit(a).alias("field"), F.col(a).alias("vals")) for a in arrays])).alias("f")
+    )
+    # posexplode_outer plus a null filter keeps the optimizer from re-evaluating the arrays in
+    # an inferred size filter.
+    return (
+        stacked.select(key, F.col("f.field").alias("field"), F.posexplode_outer("f.vals").alias("pos", "value"))
+        .where(F.col("pos").isNotNull())
+        .withColumn("pos", F.col("pos").cast("int"))
+    )

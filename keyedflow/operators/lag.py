@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedflow.functions.timeutil import elapsed_ms
+from keyedflow.functions.timeutil import elapsed_ms, epoch_nanos
 
 KEYS = ("run_id", "id")
 
@@ -90,3 +90,10 @@ def sample_keys(
     text = F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in per], F.col(key).cast("string"))
     w = Window.partitionBy(*per).orderBy(F.md5(text), F.col(key))
     return distinct.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n).drop("__rn")
+
+
+def stamp_writes(df: DataFrame, at=None, name: str = "write_ns") -> DataFrame:
+    """Attach the time of writing as epoch nanoseconds: from the timestamp column ``at`` when
+    given, else the time of the query (fixed for one query or micro-batch)."""
+    ts = F.current_timestamp() if at is None else (F.col(at) if isinstance(at, str) else at)
+    return df.withColumn(name, epoch_nanos(ts))

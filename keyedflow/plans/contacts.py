@@ -19,7 +19,9 @@ from keyedflow.functions.history import (
     PHONE_COUNTRY_CD,
     PHONE_NUM,
     extract,
+    field_table,
     first_bad_position,
+    route_fields,
     routed_specs,
     search_fields,
     split_history,
@@ -107,9 +109,8 @@ def history_field_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed history columns of each current document as ``doc_key, field, packed``.
     Only columns named exactly like a history column are routed."""
     docs = read_contact_docs(spark, data_dir)
-    names = [s.column for s in routed_specs(docs, CONTACT_SPECS)]
-    docs = current_docs(docs, names)
-    return docs.unpivot([KEY], names, "field", "packed")
+    docs = current_docs(docs, [s.column for s in routed_specs(docs, CONTACT_SPECS)])
+    return route_fields(docs, KEY)
 
 
 def history_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,16 +156,7 @@ def contact_truncated_histories(spark: SparkSession, data_dir: str) -> DataFrame
 def contact_search_field_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extracted value filed under its field name, document key and position, written
     partitioned by field so a search on one field reads only that field's files."""
-    fields = contact_fields(read_contact_docs(spark, data_dir))
-    stacked = fields.select(
-        KEY,
-        F.explode(F.array(*[F.struct(F.lit(a).alias("field"), F.col(a).alias("vals")) for a in FIELD_ARRAYS])).alias("f"),
-    )
-    table = (
-        stacked.select(KEY, F.col("f.field").alias("field"), F.posexplode_outer("f.vals").alias("pos", "value"))
-        .where(F.col("pos").isNotNull())
-        .withColumn("pos", F.col("pos").cast("int"))
-    )
+    table = field_table(contact_fields(read_contact_docs(spark, data_dir)), KEY, FIELD_ARRAYS)
     out = new_work_dir(spark, "contact_search_field_table")
     table.write.partitionBy("field").parquet(out)
     return spark.read.parquet(out).select(KEY, "field", "pos", "value")
@@ -225,7 +217,7 @@ def phone_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_emails(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_emails(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of the distinct non-empty addresses of current documents."""
     emails = email_values(contact_fields(read_contact_docs(spark, data_dir), ("email_hist",))).where(F.col("email") != "")
     return emails.agg(approx_distinct("email", rsd).cast("double").alias("emails_estimate"))

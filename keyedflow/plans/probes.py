@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from keyedflow.functions.timeutil import MICROS_PER_MINUTE, elapsed_ms, floor_div, floor_timestamp, nanos_to_timestamp
 from keyedflow.operators import lag as L
+from keyedflow.operators.lookup import lookup_many
 from keyedflow.operators.sequence import neighbour, value_runs_missing
 from keyedflow.operators.stats import approx_percentiles, nearest_rank_percentiles, power_of_two_bucket, top_k_per_group
 from keyedflow.sources.tables import KeyedTable, ensure_table, read_table, upsert
@@ -81,9 +82,8 @@ def lag_elapsed_per_sighting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sighting_write_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored write time of every key the readers asked about; null when never written."""
-    keys = read_sightings(spark, data_dir).select(*KEYS).distinct()
     w = L.distinct_writes(read_writes(spark, data_dir)).select(*KEYS, "write_ns")
-    return keys.join(w, KEYS, "left")
+    return lookup_many(w, read_sightings(spark, data_dir), KEYS, ["write_ns"])
 
 
 def orphan_sightings(spark: SparkSession, data_dir: str) -> DataFrame:

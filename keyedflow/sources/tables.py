@@ -116,6 +116,8 @@ def compact(spark: SparkSession, table: KeyedTable, new_path: str) -> KeyedTable
 
 def write_sorted(df: DataFrame, path: str, sort_by: Sequence[str], partitions: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted by ``sort_by``, so each file and row group
-    covers a narrow key range and a lookup by key skips the rest through Parquet statistics."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    df.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
+    covers a narrow key range and a lookup by key skips the rest through Parquet statistics.
+    Without ``partitions`` the shuffle partition setting applies and adaptive execution sizes
+    the output files."""
+    ranged = df.repartitionByRange(partitions, *sort_by) if partitions else df.repartitionByRange(*sort_by)
+    ranged.sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)

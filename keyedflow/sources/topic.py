@@ -90,3 +90,14 @@ def write_topic(df: DataFrame, target: str, *, fmt: str = "parquet", topic: str
     if delivered < expected:
         raise RuntimeError(f"only {delivered} of {expected} records reached {target}")
     return delivered
+
+
+def read_csv_stream(spark: SparkSession, path: str, schema, *, header: bool = True, **options: str) -> DataFrame:
+    """New CSV files of a folder as a stream, typed by ``schema`` by position, with each
+    file's header line skipped.  Bad cells become null (permissive mode).  Spark's CSV reader
+    does not report line positions; :func:`keyedflow.streaming.ingest.read_landed_files` keeps
+    them when the order of lines within a file matters."""
+    r = spark.readStream.schema(schema).option("header", header).option("mode", "PERMISSIVE")
+    for k, v in options.items():
+        r = r.option(k, v)
+    return r.csv(path)
