@@ -124,3 +124,16 @@ def test_change_feed_replays_the_table(spark, data_root):
     replayed = sorted((r.firstname, r.m.lastname, r.m.birthdate) for r in last.collect())
     table = sorted(tuple(r) for r in streams.person_topic_ingest(spark, d).collect())
     assert replayed == table
+
+
+@pytest.mark.parametrize("name", ["person_parse_quality_hourly", "reading_late_arrivals", "approx_distinct_persons_daily", "lag_by_minute", "person_topic_publish"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
+    d = f"{data_root}/sf0.01"
+    job = next(getattr(m, name) for m in MODULES if hasattr(m, name))
+    utc = sorted(map(repr, job(spark, d).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(map(repr, job(spark, d).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
