@@ -45,6 +45,9 @@ class NullKeyError(ValueError):
     """Rows with a null key column reached a keyed write that rejects them."""
 
 
+NULL_KEY_MARKER = "keyed write with a null key"
+
+
 def _stored_schema(table: KeyedTable) -> T.StructType:
     return T.StructType(list(table.schema.fields) + [T.StructField(SEQ, T.LongType())])
 
@@ -82,9 +85,18 @@ def upsert(
     cols = [f.name for f in table.schema.fields]
     rows = df.select(*[F.col(c).cast(table.schema[c].dataType) for c in cols])
     if reject_path is None:
-        if not rows.where(null_key(table)).isEmpty():
-            raise NullKeyError(f"null key in write {write_id} to {table.path}")
-        good = rows
+        # Checked while the write runs: a row with a null key fails its task, and so the job,
+        # before anything is committed; no separate pass over the input.
+        marker = f"{NULL_KEY_MARKER} in write {write_id} to {table.path}"
+        good = rows.where(F.when(null_key(table), F.raise_error(F.lit(marker))).isNull())
+        reduced = latest_by_key(good, table.keys, table.order_by).withColumn(SEQ, F.lit(seq).cast("long"))
+        try:
+            reduced.write.mode("overwrite").parquet(table.write_path(write_id))
+        except Exception as err:
+            if NULL_KEY_MARKER in str(err):
+                raise NullKeyError(marker) from err
+            raise
+        return
     else:
         rows = rows.persist()
         rows.where(null_key(table)).write.mode("overwrite").parquet(f"{reject_path.rstrip('/')}/{WRITE}={write_id}")

@@ -12,6 +12,8 @@ track of which files it has read in the query checkpoint, as the Kafka source do
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,14 +84,19 @@ def write_topic(df: DataFrame, target: str, *, fmt: str = "parquet", topic: str
         return -1
     if "partition" not in df.columns:
         df = envelope(df, topic if topic else F.col("topic"))
+    spark = df.sparkSession
     records = df.persist()
     expected = records.count()
+    # Only files written since shortly before this publish are counted back, so the check
+    # costs the size of this write, not of the whole topic.
+    since = (datetime.now(timezone.utc) - timedelta(minutes=10)).strftime("%Y-%m-%dT%H:%M:%S")
     records.write.mode("append").parquet(target)
     records.unpersist()
-    delivered = df.sparkSession.read.schema(ENVELOPE_SCHEMA).parquet(target).count()
+    reader = spark.read.schema(ENVELOPE_SCHEMA).option("modifiedAfter", since).option("timeZone", "UTC")
+    delivered = reader.parquet(target).count()
     if delivered < expected:
         raise RuntimeError(f"only {delivered} of {expected} records reached {target}")
-    return delivered
+    return expected
 
 
 def read_csv_stream(spark: SparkSession, path: str, schema, *, header: bool = True, **options: str) -> DataFrame:

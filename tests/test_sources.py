@@ -42,3 +42,15 @@ def test_lookup_and_stamp(spark):
     assert sorted(tuple(r) for r in lookup_many(table, asked, ["run_id", "id"], ["write_ns"]).collect()) == [(1, 2, 20), (1, 3, None)]
     ts = spark.createDataFrame([("2026-02-01 00:00:00.000001",)], "t string").select(F.col("t").cast("timestamp").alias("t"))
     assert stamp_writes(ts, "t").first().write_ns == 1_769_904_000_000_001_000
+
+
+def test_publish_counts_only_its_own_files(spark, scratch, data_root):
+    persons = spark.read.parquet(f"{data_root}/sf0.001/persons.parquet")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        first = write_topic(person_messages(persons), f"{scratch}/topic")
+        second = write_topic(person_messages(persons), f"{scratch}/topic")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert first == second == persons.count()
+    assert read_topic(spark, f"{scratch}/topic", PERSON_TOPIC, stream=False).count() == 2 * first
