@@ -44,7 +44,7 @@ def java_split(s: str, sep: str) -> list[str]:
 
 
 def model(hist, min_parts, positions):
-    """Reference model: values per position before the first malformed entry, and the flag."""
+    """Python model: values per position before the first malformed entry, and the flag."""
     if hist is None:
         return [[] for _ in positions], False
     out = [[] for _ in positions]

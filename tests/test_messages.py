@@ -34,7 +34,7 @@ PARSE_CASES = [
 
 
 def python_reason(text):
-    """Reference classification with Python's strict JSON parser."""
+    """Expected reason, from Python's strict JSON parser."""
     if text is None:
         return "null_value"
     try:
