@@ -1,5 +1,7 @@
 """Keyed tables: create-if-absent, last-write-wins upserts, replays and null keys."""
 
+import os
+
 import pytest
 from pyspark.sql import types as T
 
@@ -56,3 +58,15 @@ def test_latest_by_key_combines_before_the_shuffle(spark):
     df = spark.createDataFrame([(1, 1, "a")], "k long, o long, v string")
     plan = latest_by_key(df, ["k"], ["o"])._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in plan
+
+
+def test_probe_log_load_rerun_leaves_table_unchanged(spark, scratch, data_root):
+    from keyedflow.plans.probes import load_probe_log, probe_table, read_writes
+
+    writes = read_writes(spark, f"{data_root}/sf0.01")
+    table = probe_table(f"{scratch}/ns/probe")
+    first = sorted(tuple(r) for r in load_probe_log(spark, writes, table, f"{scratch}/rejects").collect())
+    files = sorted(os.listdir(table.path))
+    second = sorted(tuple(r) for r in load_probe_log(spark, writes, table, f"{scratch}/rejects").collect())
+    assert first == second and sorted(os.listdir(table.path)) == files
+    assert len(first) == writes.select("run_id", "id").distinct().count()
