@@ -228,3 +228,16 @@ def person_topic_publish(spark: SparkSession, data_dir: str, topic: str = PERSON
     write_topic(person_messages(persons, topic), target)
     published = spark.read.schema(ENVELOPE_SCHEMA).parquet(target)
     return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "topic")
+
+
+def person_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First names whose accepted records carry more than one distinct (lastname, birthdate)
+    pair (nulls compared as values): keys where a last-write-wins table by first name
+    overwrites what may be different people.  ``records`` counts the name's distinct records,
+    ``variants`` its distinct pairs."""
+    recs = accepted_persons(read_messages(spark, data_dir), keep=["partition", "offset"])
+    per_name = recs.groupBy("firstname").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct(F.struct("lastname", "birthdate")).alias("variants"),
+    )
+    return per_name.where(F.col("variants") > 1)
