@@ -76,9 +76,9 @@ def upsert(
 ) -> None:
     """Write ``df`` into ``table`` as write ``write_id``; a repeated key replaces its row.
 
-    Rows with a null key (or a null ordering column) go to ``reject_path`` (as Parquet under ``write=<write_id>``) when
-    given; otherwise they make the write fail with :class:`NullKeyError` before any row is
-    written.  ``seq`` orders writes whose rows tie on the table's ordering columns; it defaults
+    Rows with a null key (or a null ordering column) go to ``reject_path`` (as Parquet under
+    ``write=<write_id>``) when given; otherwise they make the write fail with
+    :class:`NullKeyError` before any row is committed.  ``seq`` orders writes whose rows tie on the table's ordering columns; it defaults
     to the current time in nanoseconds.
     """
     seq = time.time_ns() if seq is None else seq
@@ -97,14 +97,12 @@ def upsert(
                 raise NullKeyError(marker) from err
             raise
         return
-    else:
-        rows = rows.persist()
-        rows.where(null_key(table)).write.mode("overwrite").parquet(f"{reject_path.rstrip('/')}/{WRITE}={write_id}")
-        good = rows.where(~null_key(table))
+    # Rejects and accepted rows are two writes over the same input; callers with an expensive
+    # input (a streaming micro-batch) persist it first.
+    rows.where(null_key(table)).write.mode("overwrite").parquet(f"{reject_path.rstrip('/')}/{WRITE}={write_id}")
+    good = rows.where(~null_key(table))
     reduced = latest_by_key(good, table.keys, table.order_by).withColumn(SEQ, F.lit(seq).cast("long"))
     reduced.write.mode("overwrite").parquet(table.write_path(write_id))
-    if reject_path is not None:
-        rows.unpersist()
 
 
 def read_table(spark: SparkSession, table: KeyedTable, exclude_write: str | None = None) -> DataFrame:
