@@ -105,13 +105,19 @@ def upsert(
     reduced.write.mode("overwrite").parquet(table.write_path(write_id))
 
 
-def read_table(spark: SparkSession, table: KeyedTable, exclude_write: str | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, table: KeyedTable, exclude_write: str | None = None, only_keys: DataFrame | None = None
+) -> DataFrame:
     """The table's current rows: per key, the last write by its ordering columns.
 
-    ``exclude_write`` leaves one write out (pruned by folder, its files are not read)."""
+    ``exclude_write`` leaves one write out (pruned by folder, its files are not read);
+    ``only_keys`` (a DataFrame of key columns) restricts the rows before the reduction, so
+    only the versions of those keys are shuffled."""
     stored = spark.read.schema(_stored_schema(table).add(WRITE, T.StringType())).parquet(table.path)
     if exclude_write is not None:
         stored = stored.where(F.col(WRITE) != F.lit(exclude_write))
+    if only_keys is not None:
+        stored = stored.join(only_keys.select(*table.keys).distinct(), list(table.keys), "left_semi")
     latest = latest_by_key(stored.drop(WRITE), table.keys, tuple(table.order_by) + (SEQ,))
     return latest.drop(SEQ)
 
