@@ -2,6 +2,7 @@
 
     python -m keyedflow JOB DATA_DIR OUTPUT [--show N]
 
+``OUTPUT`` must not exist yet.
 ``DATA_DIR`` holds the input tables as ``<table>.parquet``; the session's
 ``spark.checkpoint.dir`` must name shared storage for jobs that keep tables or streams.
 ``python -m keyedflow --list`` prints the job names.
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"give JOB DATA_DIR OUTPUT; JOB is one of: {', '.join(sorted(available))}")
     spark = SparkSession.builder.appName(f"keyedflow-{args.job}").getOrCreate()
     result = available[args.job](spark, args.data_dir)
-    result.write.mode("overwrite").parquet(args.output)
+    result.write.mode("errorifexists").parquet(args.output)
     if args.show:
         spark.read.parquet(args.output).show(args.show, truncate=False)
     return 0

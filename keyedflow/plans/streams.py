@@ -44,7 +44,7 @@ def person_table_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change rows each micro-batch of the person ingest produced: ``batch_id, change
     (insert or update), firstname, lastname, birthdate, timestamp, partition, offset``."""
     root = run_person_ingest(spark, data_dir)
-    return spark.read.parquet(f"{root}/changes").drop("batch").select(
+    return S.read_batches(spark, f"{root}/changes").select(
         "batch_id", "change", "firstname", "lastname", "birthdate", "timestamp", "partition", "offset"
     )
 
@@ -54,7 +54,7 @@ def topic_envelope_read(spark: SparkSession, data_dir: str, topic: str = PERSON_
     root = new_work_dir(spark, "topic_envelope_read")
     records = read_topic(spark, data_dir, topic, glob=TOPIC_FILE)
     S.run(S.start(records, f"{root}/checkpoint", S.write_batches(f"{root}/records"), output_mode="append"))
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{root}/records").select(*ENVELOPE_SCHEMA.fieldNames())
+    return S.read_batches(spark, f"{root}/records", ENVELOPE_SCHEMA).select(*ENVELOPE_SCHEMA.fieldNames())
 
 
 def topic_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Keyed tables on plain Parquet folders: create-if-absent, upsert and last-write-wins reads.
 
-A keyed table is a folder with one sub-folder per write, ``write=<id>``.  An upsert reduces its
-rows to one per key and overwrites its own sub-folder, so replaying a write (a restarted stream
-batch, a rerun job) replaces it rather than adding to it.  Reading the table reduces all writes
+A keyed table is a folder with one sub-folder per write, ``write=<id>/attempt=<n>``.  An upsert
+reduces its rows to one per key and writes them as a new attempt of its write; nothing is ever
+deleted.  Replaying a write (a restarted stream batch, a rerun job) adds an attempt with the same
+rows, which the last-write-wins read collapses, so the table's content never holds a batch twice.
+Reading the table reduces all writes
 with :func:`keyedflow.operators.latest.latest_by_key` over the table's ordering columns, then
 the write sequence ``_seq``: data order decides first, so a late, older version never replaces a
 newer one.  ``compact`` folds all writes into one when the write count grows.
@@ -25,9 +27,20 @@ from keyedflow.operators.latest import latest_by_key
 
 SEQ = "_seq"
 WRITE = "write"
+ATTEMPT = "attempt"
 INIT_WRITE = "init"
 
 
+def new_attempt() -> int:
+    """A fresh, increasing attempt number for a write (nanoseconds since the epoch)."""
+    return time.time_ns()
+
+
+def attempt_path(base: str, name: str, value: str, attempt: int) -> str:
+    """``<base>/<name>=<value>/attempt=<attempt>``: a new folder for one attempt of a write."""
+    return f"{base.rstrip('/')}/{name}={value}/{ATTEMPT}={attempt}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A keyed table: its folder, schema, key columns and ordering columns."""
@@ -37,8 +50,8 @@ class KeyedTable:
     keys: tuple[str, ...]
     order_by: tuple[str, ...] = ()
 
-    def write_path(self, write_id: str) -> str:
-        return f"{self.path.rstrip('/')}/{WRITE}={write_id}"
+    def write_path(self, write_id: str, attempt: int) -> str:
+        return attempt_path(self.path, WRITE, write_id, attempt)
 
 
 class NullKeyError(ValueError):
@@ -56,7 +69,7 @@ def ensure_table(spark: SparkSession, table: KeyedTable) -> None:
     """Create the table, and its parent folders, when absent; an existing table is left
     alone (its rows included)."""
     empty = spark.createDataFrame([], _stored_schema(table))
-    empty.coalesce(1).write.mode("ignore").parquet(table.write_path(INIT_WRITE))
+    empty.coalesce(1).write.mode("ignore").parquet(table.write_path(INIT_WRITE, 0))
 
 
 def null_key(table: KeyedTable):
@@ -77,11 +90,12 @@ def upsert(
     """Write ``df`` into ``table`` as write ``write_id``; a repeated key replaces its row.
 
     Rows with a null key (or a null ordering column) go to ``reject_path`` (as Parquet under
-    ``write=<write_id>``) when given; otherwise they make the write fail with
+    ``write=<write_id>/attempt=<n>``) when given; otherwise they make the write fail with
     :class:`NullKeyError` before any row is committed.  ``seq`` orders writes whose rows tie on the table's ordering columns; it defaults
     to the current time in nanoseconds.
     """
     seq = time.time_ns() if seq is None else seq
+    attempt = new_attempt()
     cols = [f.name for f in table.schema.fields]
     rows = df.select(*[F.col(c).cast(table.schema[c].dataType) for c in cols])
     if reject_path is None:
@@ -91,7 +105,7 @@ def upsert(
         good = rows.where(F.when(null_key(table), F.raise_error(F.lit(marker))).isNull())
         reduced = latest_by_key(good, table.keys, table.order_by).withColumn(SEQ, F.lit(seq).cast("long"))
         try:
-            reduced.write.mode("overwrite").parquet(table.write_path(write_id))
+            reduced.write.mode("errorifexists").parquet(table.write_path(write_id, attempt))
         except Exception as err:
             if NULL_KEY_MARKER in str(err):
                 raise NullKeyError(marker) from err
@@ -99,10 +113,10 @@ def upsert(
         return
     # Rejects and accepted rows are two writes over the same input; callers with an expensive
     # input (a streaming micro-batch) persist it first.
-    rows.where(null_key(table)).write.mode("overwrite").parquet(f"{reject_path.rstrip('/')}/{WRITE}={write_id}")
+    rows.where(null_key(table)).write.mode("errorifexists").parquet(attempt_path(reject_path, WRITE, write_id, attempt))
     good = rows.where(~null_key(table))
     reduced = latest_by_key(good, table.keys, table.order_by).withColumn(SEQ, F.lit(seq).cast("long"))
-    reduced.write.mode("overwrite").parquet(table.write_path(write_id))
+    reduced.write.mode("errorifexists").parquet(table.write_path(write_id, attempt))
 
 
 def read_table(
@@ -113,12 +127,12 @@ def read_table(
     ``exclude_write`` leaves one write out (pruned by folder, its files are not read);
     ``only_keys`` (a DataFrame of key columns) restricts the rows before the reduction, so
     only the versions of those keys are shuffled."""
-    stored = spark.read.schema(_stored_schema(table).add(WRITE, T.StringType())).parquet(table.path)
+    stored = spark.read.schema(_stored_schema(table).add(WRITE, T.StringType()).add(ATTEMPT, T.LongType())).parquet(table.path)
     if exclude_write is not None:
         stored = stored.where(F.col(WRITE) != F.lit(exclude_write))
     if only_keys is not None:
         stored = stored.join(only_keys.select(*table.keys).distinct(), list(table.keys), "left_semi")
-    latest = latest_by_key(stored.drop(WRITE), table.keys, tuple(table.order_by) + (SEQ,))
+    latest = latest_by_key(stored.drop(WRITE, ATTEMPT), table.keys, tuple(table.order_by) + (SEQ,))
     return latest.drop(SEQ)
 
 
@@ -131,9 +145,9 @@ def compact(spark: SparkSession, table: KeyedTable, new_path: str) -> KeyedTable
 
 
 def write_sorted(df: DataFrame, path: str, sort_by: Sequence[str], partitions: int | None = None) -> None:
-    """Write ``df`` range-partitioned and sorted by ``sort_by``, so each file and row group
+    """Write ``df`` to the new folder ``path``, range-partitioned and sorted by ``sort_by``, so each file and row group
     covers a narrow key range and a lookup by key skips the rest through Parquet statistics.
     Without ``partitions`` the shuffle partition setting applies and adaptive execution sizes
     the output files."""
     ranged = df.repartitionByRange(partitions, *sort_by) if partitions else df.repartitionByRange(*sort_by)
-    ranged.sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
+    ranged.sortWithinPartitions(*sort_by).write.mode("errorifexists").parquet(path)
