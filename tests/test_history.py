@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from keyedflow.functions.history import extract_emails, extract_phones, routed_specs, search_fields, split_history
 
+# Made-up contact histories for the test, malformed entries included on purpose.
 EMAIL_CASES = [
     ("a@x.test:2019,b@x.test:2020", ["a@x.test", "b@x.test"], False),
     ("a@x.test", ["a@x.test"], False),

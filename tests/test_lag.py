@@ -4,6 +4,7 @@ import hashlib
 
 from keyedflow.operators import lag as L
 
+# Made-up write and sighting logs for the test (one clock-skewed sighting, one orphan).
 WRITES = [(1, 1, 100_000_000, 1), (1, 2, 200_000_000, 1), (1, 3, 300_000_000, 1), (1, 4, 400_000_000, 2),
           (1, 5, 500_000_000, 2), (1, 5, 500_000_000, 2)]
 SIGHTINGS = [(1, 1, 190_000_000, 3, 1), (1, 1, 172_000_000, 4, 2), (1, 2, 201_999_999, 3, 1), (1, 3, 300_000_001, 3, 1),

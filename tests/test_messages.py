@@ -15,6 +15,7 @@ from keyedflow.functions.messages import (
 )
 from keyedflow.functions.timeutil import format_timestamp
 
+# Made-up payloads for the test; several are deliberately broken JSON.
 PARSE_CASES = [
     ('{"firstname":"Ada1","lastname":"Lane","birthdate":"2020/01/02 03:04:05"}', ("Ada1", "Lane", "2020/01/02 03:04:05")),
     ('{"firstname":"Ada2"}', ("Ada2", None, None)),
@@ -54,6 +55,7 @@ def test_parse_golden_cases(spark):
         assert got[i] == want, v
 
 
+# Deliberately malformed or unusual JSON texts, made up for the test.
 ODD_TEXTS = [
     '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', "1],[2", "['a']", "{'a':1}", ' {"a":1} \n',
     '{"a":"x\ty"}', "[1]", '"x"', "1e400", '{"a":"a","a":"b"}', "null", " null ", "NaN", '{"a":NaN}', "-", "01",

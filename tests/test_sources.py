@@ -26,6 +26,7 @@ def test_publish_and_subscribe(spark, scratch, data_root):
 def test_csv_stream_source_types_by_position(spark, scratch):
     os.makedirs(f"{scratch}/in")
     with open(f"{scratch}/in/a.csv", "w") as fh:
+        # A made-up file for the test, with an impossible date and a bad cell.
         fh.write("ENTRY,other,names,x,y\n2020-01-01,1,10,20,30\n2020-02-30,2,x,20,30,40\n")
     run(start(read_csv_stream(spark, f"{scratch}/in", READING_SCHEMA_DDL), f"{scratch}/ckpt", write_batches(f"{scratch}/out"), output_mode="append"))
     rows = {r.buck_line_nbr: tuple(r)[:5] for r in spark.read.parquet(f"{scratch}/out").collect()}
