@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.csvlines import KEY_COLUMNS, READING_COLUMNS, data_lines, parse_readings, reject_reason, with_cells
-from keyedflow.functions.timeutil import utc_date
+from keyedflow.functions.timeutil import MICROS_PER_HOUR, floor_div, utc_date
 from keyedflow.operators.latest import latest_by_key
+from keyedflow.operators.sequence import neighbour
 from keyedflow.operators.stats import approx_percentiles, top_k_per_group
 from keyedflow.workspace import new_work_dir, table_path
 
@@ -146,9 +147,6 @@ def reading_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of corrections: every keyed line whose three values differ (nulls compared as
     values) from the previous write of the same key, in write order (file time, file path,
     line).  The first write of a key is listed with null previous values."""
-    from keyedflow.functions.timeutil import MICROS_PER_HOUR, floor_div
-    from keyedflow.operators.sequence import neighbour
-
     lines = keyed_lines(parse_readings(read_reading_files(spark, data_dir).select("file_path", "modified_at", "body")))
     lines = lines.select(*KEY_COLUMNS, *FILE_ORDER, "value1", "value2", "value3")
     values = ["value1", "value2", "value3"]
