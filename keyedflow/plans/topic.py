@@ -45,18 +45,22 @@ def distinct_records(messages: DataFrame, columns: list[str] | None = None) -> D
     return messages.select(*cols).distinct()
 
 
-def person_records(messages: DataFrame, topic: str = PERSON_TOPIC, keep: list[str] | None = None) -> DataFrame:
-    """Distinct records of the person topic, with ``value_text`` and the three parsed person
-    fields.  ``keep`` lists the envelope columns to carry."""
+def person_records(messages: DataFrame, topic: str = PERSON_TOPIC, keep: list[str] | None = None, dedupe: bool = True) -> DataFrame:
+    """Records of the person topic, with ``value_text`` and the three parsed person fields.
+    ``keep`` lists the envelope columns to carry.  With ``dedupe`` redelivered copies count
+    once; results that copies cannot change (distinct counts, latest per key) skip that
+    shuffle."""
     keep = keep or ["partition", "offset", "timestamp"]
-    recs = distinct_records(messages.where(F.col("topic") == F.lit(topic)), sorted(set(keep) | {"partition", "offset", "value"}))
+    cols = sorted(set(keep) | {"partition", "offset", "value"})
+    mine = messages.where(F.col("topic") == F.lit(topic))
+    recs = distinct_records(mine, cols) if dedupe else mine.select(*cols)
     parsed = recs.withColumn("value_text", F.col("value").cast("string")).withColumn("__p", parse_json("value_text", PERSON_SCHEMA))
     return parsed.select(*keep, "value", "value_text", *[F.col(f"__p.{f.name}").alias(f.name) for f in PERSON_SCHEMA.fields])
 
 
-def accepted_persons(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def accepted_persons(messages: DataFrame, keep: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Person records with a non-null first name (the ones an ingest keys)."""
-    return person_records(messages, keep=keep).where(F.col("firstname").isNotNull())
+    return person_records(messages, keep=keep, dedupe=dedupe).where(F.col("firstname").isNotNull())
 
 
 # --- jobs -------------------------------------------------------------------------------------
@@ -102,7 +106,7 @@ def top_person_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def approx_distinct_persons_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct first names per UTC day of record time."""
-    recs = accepted_persons(read_messages(spark, data_dir), keep=["partition", "offset", "timestamp"])
+    recs = accepted_persons(read_messages(spark, data_dir), keep=["partition", "offset", "timestamp"], dedupe=False)
     return recs.groupBy(utc_date("timestamp").alias("day")).agg(
         approx_distinct("firstname", rsd).cast("double").alias("persons_estimate")
     )
@@ -149,11 +153,9 @@ def person_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_log_compaction(spark: SparkSession, data_dir: str, topic: str = PERSON_TOPIC) -> DataFrame:
     """The person topic as log compaction leaves it: per partition and key the record with the
     greatest offset, keys whose last record is a tombstone removed."""
-    recs = distinct_records(
-        read_messages(spark, data_dir).where((F.col("topic") == F.lit(topic)) & F.col("key").isNotNull()),
-        ["partition", "key", "offset", "timestamp", "value"],
-    )
-    last = latest_by_key(recs, ["partition", "key"], ["offset"])
+    # Copies of a record are equal, so the latest-per-key reduction needs no separate dedupe.
+    recs = read_messages(spark, data_dir).where((F.col("topic") == F.lit(topic)) & F.col("key").isNotNull())
+    last = latest_by_key(recs.select("partition", "key", "offset", "timestamp", "value"), ["partition", "key"], ["offset"])
     return last.where(F.col("value").isNotNull()).select("partition", "key", "offset", "timestamp", "value")
 
 
