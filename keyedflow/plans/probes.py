@@ -283,3 +283,20 @@ def lag_percentiles_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lags = _seen_lags(spark, data_dir, with_site=True).select("run_id", "read_site_id", "lag_ms")
     stats = nearest_rank_percentiles(lags, ["run_id", "read_site_id"], "lag_ms", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}, summary=True)
     return stats.select("run_id", "read_site_id", F.col("n").alias("writes"), "p50_ms", "p95_ms", "p99_ms", F.col("max").alias("max_lag_ms"))
+
+
+def probe_reader_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per read site and reader: distinct sightings and keys, polls of keys never written,
+    sightings stamped before their write (clock skew) and the time span covered, to spot a
+    reader that polls the wrong ids or runs on a skewed clock."""
+    s = L.distinct_sightings(read_sightings(spark, data_dir))
+    w = L.distinct_writes(read_writes(spark, data_dir)).select(*KEYS, "write_ns")
+    joined = s.join(w, KEYS, "left")
+    return joined.groupBy("site_id", "reader_no").agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.countDistinct("run_id", "id").alias("keys"),
+        F.count(F.when(F.col("write_ns").isNull(), F.lit(1))).alias("orphan_sightings"),
+        F.count(F.when(F.col("seen_ns") < F.col("write_ns"), F.lit(1))).alias("early_sightings"),
+        F.min("seen_ns").alias("first_seen_ns"),
+        F.max("seen_ns").alias("last_seen_ns"),
+    )
