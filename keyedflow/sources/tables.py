@@ -4,10 +4,11 @@ A keyed table is a folder with one sub-folder per write, ``write=<id>/attempt=<n
 reduces its rows to one per key and writes them as a new attempt of its write; nothing is ever
 deleted.  Replaying a write (a restarted stream batch, a rerun job) adds an attempt with the same
 rows, which the last-write-wins read collapses, so the table's content never holds a batch twice.
-Reading the table reduces all writes
-with :func:`keyedflow.operators.latest.latest_by_key` over the table's ordering columns, then
-the write sequence ``_seq``: data order decides first, so a late, older version never replaces a
-newer one.  ``compact`` folds all writes into one when the write count grows.
+Reading the table reduces all writes with :func:`keyedflow.operators.latest.latest_by_key` over
+the table's ordering columns, then the remaining columns, then the write sequence ``_seq``: data order decides first, so a late,
+older version never replaces a newer one, and the result does not depend on batch boundaries.
+A table without ordering columns keeps the row of the latest write.  ``compact`` folds all
+writes into one when the write count grows.
 
 No storage engine is involved: the folder is ordinary Parquet that any Spark job can read, and
 key filters reach the Parquet scan of every write.
@@ -132,7 +133,11 @@ def read_table(
         stored = stored.where(F.col(WRITE) != F.lit(exclude_write))
     if only_keys is not None:
         stored = stored.join(only_keys.select(*table.keys).distinct(), list(table.keys), "left_semi")
-    latest = latest_by_key(stored.drop(WRITE, ATTEMPT), table.keys, tuple(table.order_by) + (SEQ,))
+    # With ordering columns the data decides, ties broken on the remaining columns and only
+    # then on the write sequence, exactly as inside one write, so the result does not depend
+    # on how rows were split into writes.  Without ordering columns the later write wins.
+    order = tuple(table.order_by) if table.order_by else (SEQ,)
+    latest = latest_by_key(stored.drop(WRITE, ATTEMPT), table.keys, order)
     return latest.drop(SEQ)
 
 

@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from keyedflow.operators.latest import latest_by_key
@@ -70,3 +72,29 @@ def test_probe_log_load_rerun_leaves_table_unchanged(spark, scratch, data_root):
     second = sorted(tuple(r) for r in load_probe_log(spark, writes, table, f"{scratch}/rejects").collect())
     assert first == second and sorted(os.listdir(table.path)) == files
     assert len(first) == writes.select("run_id", "id").distinct().count()
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3]), st.integers(0, 5), st.sampled_from(["a", "b", None])), min_size=1, max_size=40),
+    st.integers(1, 4),
+    st.randoms(use_true_random=False),
+)
+def test_upserts_independent_of_batches_and_order(spark, rows, batches, rnd):
+    import tempfile
+
+    shuffled = rows[:]
+    rnd.shuffle(shuffled)
+    table = KeyedTable(f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/t", SCHEMA, ("id",), ("version",))
+    ensure_table(spark, table)
+    for i in range(batches):
+        part = shuffled[i::batches]
+        if part:
+            upsert(spark.createDataFrame(part, SCHEMA), table, f"b{i}", seq=i)
+    got = sorted(tuple(r) for r in read_table(spark, table).collect())
+    want = {}
+    for k, v, s in rows:
+        # Greatest version wins; ties break on the value, nulls lowest.
+        if k not in want or (v, s is not None, s or "") > (want[k][1], want[k][2] is not None, want[k][2] or ""):
+            want[k] = (k, v, s)
+    assert got == sorted(want.values())
