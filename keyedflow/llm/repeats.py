@@ -131,10 +131,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, gram: int = 10, most_count
     """
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counters = min(most_counters, max(1 << 20, 1 << int(size // 4).bit_length()))
+    counters = sketch.counters_for(size // 32, most_counters)
     counted = slim.select("text").mapInArrow(_sketch_rows(window, gram, counters), "slot int, again boolean")
-    twice = counted.groupBy("slot").agg((F.bool_or("again") | (F.count("*") > 1)).alias("twice")).where("twice")
-    repeated = sketch.share_bits(twice.select(F.col("slot").cast("long").alias("slot")), counters)
+    repeated = sketch.share_repeated(counted, counters)
 
     rows = slim.mapInArrow(_window_rows(window, gram, counters, repeated), "doc long, start int, end int, window long, open boolean")
     place = F.rank().over(Window.partitionBy("window", "open").orderBy("doc", "start"))

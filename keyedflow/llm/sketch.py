@@ -28,6 +28,21 @@ def share_bits(slots: DataFrame, size: int) -> Broadcast:
     return slots.sparkSession.sparkContext.broadcast(table)
 
 
+def share_repeated(counted: DataFrame, size: int) -> Broadcast:
+    """A broadcast table of the slots that occur twice or more in all rows of ``counted``.
+
+    Its rows ``(slot, again)`` are what single tasks have seen of a slot: once, or ``again``.  Summed
+    here, they overestimate how often a hash occurs and never miss a repeated one.
+    """
+    twice = counted.groupBy("slot").agg((F.bool_or("again") | (F.count("*") > 1)).alias("twice")).where("twice")
+    return share_bits(twice.select(F.col("slot").cast("long").alias("slot")), size)
+
+
+def counters_for(expected: int, most: int) -> int:
+    """A power of two of at least eight counters for each expected hash, within bounds."""
+    return min(most, max(1 << 20, 1 << int(8 * expected).bit_length()))
+
+
 def slot_of(hashes: np.ndarray, size: int, salt: int = 0) -> np.ndarray:
     """Slots of hashes in a table of ``size`` (a power of two) slots; ``salt`` gives another table."""
     mixed = (hashes ^ np.uint64(salt * 0x9FB21C651E98DF25 % 2**64)) * np.uint64(0xA0761D6478BD642F)
