@@ -100,6 +100,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mixed corpus: each document as often as it is taken, with ``copy`` counting from 1."""
-    copies = copies_per_document(docs.dropDuplicates(["doc_id"])).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
+    copies = copies_per_document(docs).where("copies > 0").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), "copies")
     taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
     return taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
