@@ -23,7 +23,10 @@ from keyedflow.llm.tables import read_table, written
 GROUPS = 64
 _PAGE = 1 << 12
 _COMMON = 1 << 17
-_LOW_48 = np.uint64((1 << 48) - 1)
+#: Texts in a block, so that a text's place and a 52-bit hash fit into one number and sort at once.
+_TEXTS = 1 << 12
+_HASH_BITS = np.uint64(52)
+_HASH_MASK = np.uint64((1 << 52) - 1)
 #: Nodes compared in one task under one shingle; more are compared block by block.
 TOGETHER = 1024
 
@@ -39,11 +42,10 @@ class _Shingles:
         owner = np.searchsorted(found.last, runs, "right")
         short = np.flatnonzero((count > 0) & (count < size))
         whole = [words.mix(words.grams(found.hashes[found.first[i] : found.last[i]], int(count[i])) + np.uint64(count[i])) for i in short]
-        values, owner = np.concatenate([values, *whole]), np.concatenate([owner, short])
-        order = np.lexsort((values, owner))
-        values, owner = values[order], owner[order]
-        new = np.append(True, (values[1:] != values[:-1]) | (owner[1:] != owner[:-1]))[: len(values)]
-        self.values, self.owner = values[new], owner[new]
+        values, owner = np.concatenate([values, *whole]) >> np.uint64(12), np.concatenate([owner, short])
+        placed = np.sort((owner.astype(np.uint64) << _HASH_BITS) | values)
+        placed = placed[np.append(True, placed[1:] != placed[:-1])[: len(placed)]]
+        self.values, self.owner = placed & _HASH_MASK, (placed >> _HASH_BITS).astype(np.int64)
         self.cuts = np.searchsorted(self.owner, np.arange(len(count) + 1))
         self.sizes = np.diff(self.cuts)
 
@@ -62,7 +64,7 @@ def _profile_rows(size: int):
         for batch in batches:
             ids = words.text_column(batch, "id")
             kind = ids.type
-            for block in words.blocks(words.text_column(batch)):
+            for block in words.blocks(words.text_column(batch), most=_TEXTS):
                 found = _Shingles(block, size)
                 n = len(found.sizes)
                 common += np.bincount(sketch.slot_of(found.values, _COMMON), minlength=_COMMON)
@@ -114,17 +116,17 @@ def _levels(profile: DataFrame) -> np.ndarray:
 
 def _rarest(found: _Shingles, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Of each text so many of its rarest shingles that an overlap of ``percent`` must hold one; with owners."""
-    keys = (levels[sketch.slot_of(found.values, _COMMON)] << np.uint64(48)) | (found.values & _LOW_48)
-    order = np.lexsort((keys, found.owner))
-    nth = np.arange(len(order)) - found.cuts[found.owner]
+    level = levels[sketch.slot_of(found.values, _COMMON)]
+    placed = np.sort((found.owner.astype(np.uint64) << _HASH_BITS) | (level << np.uint64(48)) | (found.values >> np.uint64(4)))
+    nth = np.arange(len(placed)) - found.cuts[found.owner]
     keep = nth < (found.sizes - -(-percent * found.sizes // 100) + 1)[found.owner]
-    return keys[order][keep], found.owner[keep]
+    return placed[keep] & _HASH_MASK, found.owner[keep]
 
 
 def _key_slots(size: int, percent: int, levels, counters: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in words.blocks(words.text_column(batch)):
+            for block in words.blocks(words.text_column(batch), most=_TEXTS):
                 keys, _ = _rarest(_Shingles(block, size), levels.value, percent)
                 slots, count = np.unique(sketch.slot_of(keys, counters), return_counts=True)
                 yield pa.record_batch({"slot": pa.array(slots, pa.int32()), "again": pa.array(count > 1)})
@@ -135,7 +137,7 @@ def _key_slots(size: int, percent: int, levels, counters: int):
 def _key_rows(size: int, percent: int, levels, counters: int, repeated):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in words.blocks(words.text_column(batch)):
+            for block in words.blocks(words.text_column(batch), most=_TEXTS):
                 found = _Shingles(block, size)
                 keys, owner = _rarest(found, levels.value, percent)
                 met = sketch.is_set(repeated.value, sketch.slot_of(keys, counters))
@@ -152,7 +154,7 @@ def _set_rows(size: int, wanted, slots: int):
         for batch in batches:
             chosen = sketch.is_set(wanted.value, words.text_column(batch, "slot").to_numpy())
             texts = words.text_column(batch).filter(pa.array(chosen))
-            for block in words.blocks(texts):
+            for block in words.blocks(texts, most=_TEXTS):
                 found = _Shingles(block, size)
                 sets = [found.values[a:b].tobytes() for a, b in zip(found.cuts[:-1], found.cuts[1:], strict=True)]
                 yield pa.record_batch({"node": pa.array(found.nodes()), "members": pa.array(sets, pa.binary())})
@@ -179,6 +181,20 @@ def _bounded_pairs(percent: int):
     return run
 
 
+def _within_bound(percent: int):
+    """Pairs whose points allow enough overlap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (
+                np.frombuffer(b"".join(words.text_column(batch, name).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for name in ("one", "other")
+            )
+            keep = enough(bound(one, other), one.sum(1), other.sum(1), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return run
+
+
 def _verified(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,7 +236,7 @@ def near_duplicates(
     runs of ``shingle`` words; a text with fewer words is one run; null and empty texts have none and
     link with nothing.  Two texts link when they share at least ``percent`` percent of their union.
     Rows with a null id take part under the smallest id they are linked with.  Shingles are compared
-    by 64-bit hashes.  ``most_counters`` bounds the table of repeated keys that tasks receive.
+    by 52-bit hashes.  ``most_counters`` bounds the table of repeated keys that tasks receive.
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col("text").cast("string").alias("text"))
     id_type = slim.schema["id"].dataType.simpleString()
@@ -232,28 +248,35 @@ def near_duplicates(
     repeated = sketch.share_repeated(slim.select("text").mapInArrow(_key_slots(shingle, percent, levels, counters), "slot int, again boolean"), counters)
     keyed = written(slim.select("text").mapInArrow(_key_rows(shingle, percent, levels, counters, repeated), "key long, node long"), "shared_shingles")
 
-    shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("key")
-    met = written(keyed.join(shared, "key").distinct(), "meeting_nodes")
+    met = written(_meetings(keyed), "meeting_nodes")
     nodes = texts.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("counts").alias("counts"))
     nodes = written(nodes.join(met.select("node").distinct(), "node"), "nodes_to_compare")
-    slot = F.pmod(F.xxhash64("id"), F.lit(1 << 26))
-    wanted = sketch.share_bits(nodes.select(slot.alias("slot")), 1 << 26)
-    sets = slim.select("text", slot.alias("slot")).mapInArrow(_set_rows(shingle, wanted, 1 << 26), "node long, members binary")
-    sets = written(sets.join(nodes.select("node"), "node").dropDuplicates(["node"]), "shingle_sets")
+
+    def ends(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+        """Pairs with what ``values`` holds of both nodes."""
+        one = values.select(F.col("node").alias("a"), F.col(name).alias("one"))
+        other = values.select(F.col("node").alias("b"), F.col(name).alias("other"))
+        return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        one = sets.select(F.col("node").alias("a"), F.col("members").alias("one"))
-        other = sets.select(F.col("node").alias("b"), F.col("members").alias("other"))
-        return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_verified(percent), "a long, b long")
+        """Those of the pairs whose whole sets overlap enough; only their texts are read into sets."""
+        pairs = written(pairs, "likely_links")
+        slot = F.pmod(F.xxhash64("id"), F.lit(1 << 26))
+        either = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        wanted = sketch.share_bits(nodes.join(either, "node").select(slot.alias("slot")), 1 << 26)
+        sets = slim.select("text", slot.alias("slot")).mapInArrow(_set_rows(shingle, wanted, 1 << 26), "node long, members binary")
+        found = ends(pairs, written(sets, "shingle_sets"), "members").mapInArrow(_verified(percent), "a long, b long")
+        return written(found.distinct(), "links")
 
     parts = nodes.select("node", F.col("node").alias("part"))
     for turn in range(leaders):
         placed = met.join(parts, "node")
         leader = placed.groupBy("key").agg(F.min_by(F.struct("node", "part"), F.xxhash64("node", F.lit(turn))).alias("lead"))
-        apart = placed.join(leader, "key").where("part != lead.part").groupBy(F.col("node").alias("a"), F.col("lead.node").alias("b")).count()
-        best = apart.groupBy("a").agg(F.max_by("b", "count").alias("b"))
-        parts = _joined(parts, written(linked(best), "leader_links"))
-    parts = _joined(parts, written(linked(_open_pairs(met, nodes, parts, percent)), "other_links"))
+        apart = placed.join(leader, "key").where("part != lead.part")
+        likely = apart.groupBy(F.col("node").alias("a"), F.col("lead.node").alias("b")).agg(F.sum("keys").alias("keys"))
+        best = likely.groupBy("a").agg(F.max_by("b", "keys").alias("b"))
+        parts = _joined(parts, linked(ends(best, nodes, "counts").mapInArrow(_within_bound(percent), "a long, b long")))
+    parts = _joined(parts, linked(_open_pairs(met, nodes, parts, percent)))
 
     smallest = nodes.join(parts, "node").groupBy("part").agg(F.min("id").alias("component"))
     named = parts.join(smallest, "part").select("node", "component")
@@ -262,6 +285,15 @@ def near_duplicates(
     return texts.join(names, "node", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
+def _meetings(keyed: DataFrame) -> DataFrame:
+    """``key, node, keys``: nodes that share keys, one key for all ``keys`` that the same nodes share."""
+    groups = keyed.groupBy("key").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("rows"), F.sum(F.xxhash64("node").cast("decimal(20)")).alias("all")
+    )
+    alike = groups.where("low != high").groupBy("low", "high", "rows", "all").agg(F.min("key").alias("key"), F.count("*").alias("keys"))
+    return keyed.join(alike.select("key", "keys"), "key").distinct()
+
+
 def _open_pairs(met: DataFrame, nodes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of nodes that meet under a shingle, are not joined yet and pass the bound.
 

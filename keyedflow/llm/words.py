@@ -65,8 +65,11 @@ class Words:
         return np.repeat(self.last, self.last - self.first) - np.arange(len(self.starts))
 
 
-def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The texts of an Arrow string column in blocks of about ``limit`` bytes; null counts as empty."""
+def blocks(texts: pa.Array, limit: int = BLOCK_BYTES, most: int = 1 << 62) -> Iterator[Block]:
+    """The texts of an Arrow string column in blocks of about ``limit`` bytes and at most ``most`` texts.
+
+    Null counts as empty.
+    """
     if len(texts) == 0:
         return
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -76,7 +79,7 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
-        to = min(to, len(texts))
+        to = min(to, len(texts), at + most)
         base = offsets[at]
         yield Block(at, raw[base : offsets[to]], offsets[at:to] - base, offsets[at + 1 : to + 1] - base)
         at = to
