@@ -2,8 +2,8 @@
 
 Documents with equal shingle sets are one node.  Two sets that overlap enough share one of their
 rarest shingles, so nodes meet under these, and only there.  Where they meet, their shingle counts per
-hash group are points of an R-tree, whose bound leaves out pairs that cannot overlap enough; the others
-are verified on the full sets.  Pairs within one component need no test: nodes are first compared with
+hash group are points of an R-tree, whose bound leaves out pairs that cannot overlap enough.  The others
+are tried on finer groups and then verified on the full sets.  Pairs within one component need no test: nodes are first compared with
 a leader per shingle, so a large family of near copies is joined by as many tests as it has members.
 """
 
@@ -20,7 +20,8 @@ from keyedflow.llm import sketch, words
 from keyedflow.llm.count_tree import CountTree, bound, enough
 from keyedflow.llm.tables import read_table, written
 
-GROUPS = 64
+#: Hash groups of the points in the R-tree, and of those that likely pairs are tried on next.
+GROUPS, FINE_GROUPS = 64, 1024
 _PAGE = 1 << 12
 _COMMON = 1 << 17
 #: Texts in a block, so that a text's place and a 52-bit hash fit into one number and sort at once.
@@ -49,6 +50,13 @@ class _Shingles:
         self.cuts = np.searchsorted(self.owner, np.arange(len(count) + 1))
         self.sizes = np.diff(self.cuts)
 
+    def points(self, groups: int) -> pa.Array:
+        """Per text how many shingles fall into each hash group, as bytes."""
+        n = len(self.sizes)
+        group = (self.values % np.uint64(groups)).astype(np.int64)
+        counts = np.bincount(self.owner * groups + group, minlength=n * groups).reshape(n, groups).astype("<u4")
+        return pa.array([row.tobytes() for row in counts], pa.binary())
+
     def nodes(self) -> np.ndarray:
         """A hash of each text's whole set; 0 for an empty one."""
         mixed = np.concatenate([[np.uint64(0)], np.cumsum(words.mix(self.values))])
@@ -68,14 +76,12 @@ def _profile_rows(size: int):
                 found = _Shingles(block, size)
                 n = len(found.sizes)
                 common += np.bincount(sketch.slot_of(found.values, _COMMON), minlength=_COMMON)
-                group = (found.values % np.uint64(GROUPS)).astype(np.int64)
-                counts = np.bincount(found.owner * GROUPS + group, minlength=n * GROUPS).reshape(n, GROUPS).astype("<u4")
                 yield pa.record_batch(
                     {
                         "id": ids.slice(block.first, n),
                         "node": pa.array(found.nodes()),
                         "n_shingles": pa.array(found.sizes, pa.int64()),
-                        "counts": pa.array([row.tobytes() for row in counts], pa.binary()),
+                        "counts": found.points(GROUPS),
                         "page": pa.nulls(n, pa.int32()),
                     }
                 )
@@ -157,7 +163,7 @@ def _set_rows(size: int, wanted, slots: int):
             for block in words.blocks(texts, most=_TEXTS):
                 found = _Shingles(block, size)
                 sets = [found.values[a:b].tobytes() for a, b in zip(found.cuts[:-1], found.cuts[1:], strict=True)]
-                yield pa.record_batch({"node": pa.array(found.nodes()), "members": pa.array(sets, pa.binary())})
+                yield pa.record_batch({"node": pa.array(found.nodes()), "fine": found.points(FINE_GROUPS), "members": pa.array(sets, pa.binary())})
 
     return run
 
@@ -187,9 +193,9 @@ def _within_bound(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = (
-                np.frombuffer(b"".join(words.text_column(batch, name).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for name in ("one", "other")
+                np.frombuffer(b"".join(words.text_column(batch, name).to_pylist()), "<u4").reshape(len(batch), -1) for name in ("one", "other")
             )
-            keep = enough(bound(one, other), one.sum(1), other.sum(1), percent)
+            keep = enough(bound(one, other), one.sum(1, dtype=np.int64), other.sum(1, dtype=np.int64), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
@@ -264,8 +270,10 @@ def near_duplicates(
         slot = F.pmod(F.xxhash64("id"), F.lit(1 << 26))
         either = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = sketch.share_bits(nodes.join(either, "node").select(slot.alias("slot")), 1 << 26)
-        sets = slim.select("text", slot.alias("slot")).mapInArrow(_set_rows(shingle, wanted, 1 << 26), "node long, members binary")
-        found = ends(pairs, written(sets, "shingle_sets"), "members").mapInArrow(_verified(percent), "a long, b long")
+        sets = slim.select("text", slot.alias("slot")).mapInArrow(_set_rows(shingle, wanted, 1 << 26), "node long, fine binary, members binary")
+        sets = written(sets, "shingle_sets")
+        close = ends(pairs, sets, "fine").mapInArrow(_within_bound(percent), "a long, b long").distinct()
+        found = ends(close, sets, "members").mapInArrow(_verified(percent), "a long, b long")
         return written(found.distinct(), "links")
 
     parts = nodes.select("node", F.col("node").alias("part"))
