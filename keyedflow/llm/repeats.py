@@ -67,13 +67,12 @@ def _window_rows(window: int, gram: int, size: int, repeated):
                 kept = np.zeros(len(order), bool)
                 kept[first] = True
                 cut_doc, cut_from, cut_to = _joined(doc[later], place[later])
+                span = np.concatenate([place[kept] << 32, (cut_from << 32) | cut_to])  # an end of 0: not settled yet
                 yield pa.record_batch(
                     {
                         "doc": pa.array(np.concatenate([doc[kept], cut_doc]), pa.int64()),
-                        "start": pa.array(np.concatenate([place[kept], cut_from]), pa.int32()),
-                        "end": pa.array(np.concatenate([place[kept] + 1, cut_to]), pa.int32()),
-                        "window": pa.array(np.concatenate([whole[kept].view(np.int64), cut_doc ^ (cut_from << 40)]), pa.int64()),
-                        "open": pa.array(np.arange(kept.sum() + len(cut_doc)) < kept.sum()),
+                        "span": pa.array(span, pa.int64()),
+                        "window": pa.array(np.concatenate([whole[kept].view(np.int64), words.mix(cut_doc.view(np.uint64) ^ words.mix(cut_from.view(np.uint64))).view(np.int64)])),
                     }
                 )
 
@@ -135,10 +134,12 @@ def remove_repeats(docs: DataFrame, window: int = 20, gram: int = 10, most_count
     counted = slim.select("text").mapInArrow(_sketch_rows(window, gram, counters), "slot int, again boolean")
     repeated = sketch.share_repeated(counted, counters)
 
-    rows = slim.mapInArrow(_window_rows(window, gram, counters, repeated), "doc long, start int, end int, window long, open boolean")
-    place = F.rank().over(Window.partitionBy("window", "open").orderBy("doc", "start"))
-    later = rows.withColumn("place", place).where("not open or place > 1")
-    cuts = later.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    rows = slim.mapInArrow(_window_rows(window, gram, counters, repeated), "doc long, span long, window long")
+    start, end = F.shiftright("span", 32).cast("int"), F.col("span").bitwiseAND(F.lit(2**32 - 1)).cast("int")
+    place = F.rank().over(Window.partitionBy("window").orderBy("doc", "span"))
+    later = rows.withColumn("place", place).where((end > 0) | (F.col("place") > 1))
+    cut = F.struct(start.alias("start"), F.when(end > 0, end).otherwise(start + 1).alias("end"))
+    cuts = later.groupBy("doc").agg(F.collect_list(cut).alias("cuts"))
     joined = slim.join(cuts, F.coalesce("id", F.lit(_LAST)) == F.col("doc"), "left").select("id", "text", "cuts")
     return joined.mapInArrow(_cut_rows(window), "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)
 
