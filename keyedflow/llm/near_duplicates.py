@@ -153,17 +153,16 @@ def _key_rows(size: int, percent: int, levels, counters: int, repeated):
     return run
 
 
-def _set_rows(size: int, wanted, slots: int):
-    """Whole shingle sets of the texts whose ids are wanted (and a few more)."""
+def _set_rows(size: int, wanted, slots: int, whole: bool):
+    """The sets of texts whose ids are wanted (and a few more): all members, or a point of fine groups."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen = sketch.is_set(wanted.value, words.text_column(batch, "slot").to_numpy())
-            texts = words.text_column(batch).filter(pa.array(chosen))
-            for block in words.blocks(texts, most=_TEXTS):
+            for block in words.blocks(words.text_column(batch).filter(pa.array(chosen)), most=_TEXTS):
                 found = _Shingles(block, size)
-                sets = [found.values[a:b].tobytes() for a, b in zip(found.cuts[:-1], found.cuts[1:], strict=True)]
-                yield pa.record_batch({"node": pa.array(found.nodes()), "fine": found.points(FINE_GROUPS), "members": pa.array(sets, pa.binary())})
+                members = [found.values[a:b].tobytes() for a, b in zip(found.cuts[:-1], found.cuts[1:], strict=True)] if whole else []
+                yield pa.record_batch({"node": pa.array(found.nodes()), "value": pa.array(members, pa.binary()) if whole else found.points(FINE_GROUPS)})
 
     return run
 
@@ -264,17 +263,20 @@ def near_duplicates(
         other = values.select(F.col("node").alias("b"), F.col(name).alias("other"))
         return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs whose whole sets overlap enough; only their texts are read into sets."""
+    def linked(pairs: DataFrame, *, fine: bool = False) -> DataFrame:
+        """Those of the pairs whose whole sets overlap enough, tried on ``fine`` groups first if many may not.
+
+        Only the texts of the pairs at hand are read into sets.
+        """
         pairs = written(pairs, "likely_links")
         slot = F.pmod(F.xxhash64("id"), F.lit(1 << 26))
-        either = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = sketch.share_bits(nodes.join(either, "node").select(slot.alias("slot")), 1 << 26)
-        sets = slim.select("text", slot.alias("slot")).mapInArrow(_set_rows(shingle, wanted, 1 << 26), "node long, fine binary, members binary")
-        sets = written(sets, "shingle_sets")
-        close = ends(pairs, sets, "fine").mapInArrow(_within_bound(percent), "a long, b long").distinct()
-        found = ends(close, sets, "members").mapInArrow(_verified(percent), "a long, b long")
-        return written(found.distinct(), "links")
+        for whole in (False, True) if fine else (True,):
+            either = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+            wanted = sketch.share_bits(nodes.join(either, "node").select(slot.alias("slot")), 1 << 26)
+            sets = slim.select("text", slot.alias("slot")).mapInArrow(_set_rows(shingle, wanted, 1 << 26, whole), "node long, value binary")
+            test = _verified(percent) if whole else _within_bound(percent)
+            pairs = written(ends(pairs, sets, "value").mapInArrow(test, "a long, b long").distinct(), "links")
+        return pairs
 
     parts = nodes.select("node", F.col("node").alias("part"))
     for turn in range(leaders):
@@ -284,7 +286,7 @@ def near_duplicates(
         likely = apart.groupBy(F.col("node").alias("a"), F.col("lead.node").alias("b")).agg(F.sum("keys").alias("keys"))
         best = likely.groupBy("a").agg(F.max_by("b", "keys").alias("b"))
         parts = _joined(parts, linked(ends(best, nodes, "counts").mapInArrow(_within_bound(percent), "a long, b long")))
-    parts = _joined(parts, linked(_open_pairs(met, nodes, parts, percent)))
+    parts = _joined(parts, linked(_open_pairs(met, nodes, parts, percent), fine=True))
 
     smallest = nodes.join(parts, "node").groupBy("part").agg(F.min("id").alias("component"))
     named = parts.join(smallest, "part").select("node", "component")
