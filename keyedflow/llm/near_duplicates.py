@@ -22,12 +22,12 @@ from keyedflow.llm.tables import read_table, written
 
 #: Hash groups of the points in the R-tree, and of those that likely pairs are tried on next.
 GROUPS, FINE_GROUPS = 64, 1024
-_PAGE = 1 << 12
-_COMMON = 1 << 17
 #: Texts in a block, so that a text's place and a 52-bit hash fit into one number and sort at once.
 _TEXTS = 1 << 12
 _HASH_BITS = np.uint64(52)
 _HASH_MASK = np.uint64((1 << 52) - 1)
+#: A shingle seen so often counts as common, and texts meet under it only for want of rarer ones.
+COMMON_FROM = 16
 #: Nodes compared in one task under one shingle; more are compared block by block.
 TOGETHER = 1024
 
@@ -64,88 +64,52 @@ class _Shingles:
 
 
 def _profile_rows(size: int):
-    """Per text its node, set size and counts per group; then what the task saw of common shingles."""
+    """Per text its node, set size and counts per group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.zeros(_COMMON, np.int64)
-        kind = None
         for batch in batches:
-            ids = words.text_column(batch, "id")
-            kind = ids.type
             for block in words.blocks(words.text_column(batch), most=_TEXTS):
                 found = _Shingles(block, size)
-                n = len(found.sizes)
-                common += np.bincount(sketch.slot_of(found.values, _COMMON), minlength=_COMMON)
                 yield pa.record_batch(
                     {
-                        "id": ids.slice(block.first, n),
+                        "id": words.text_column(batch, "id").slice(block.first, len(found.sizes)),
                         "node": pa.array(found.nodes()),
                         "n_shingles": pa.array(found.sizes, pa.int64()),
                         "counts": found.points(GROUPS),
-                        "page": pa.nulls(n, pa.int32()),
                     }
                 )
-        pages = [i for i in range(_COMMON // _PAGE) if kind is not None and common[i * _PAGE : (i + 1) * _PAGE].any()]
-        if pages:
-            yield pa.record_batch(
-                {
-                    "id": pa.nulls(len(pages), kind),
-                    "node": pa.array([0] * len(pages), pa.int64()),
-                    "n_shingles": pa.array([0] * len(pages), pa.int64()),
-                    "counts": pa.array([common[i * _PAGE : (i + 1) * _PAGE].astype("<u4").tobytes() for i in pages], pa.binary()),
-                    "page": pa.array(pages, pa.int32()),
-                }
-            )
 
     return run
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the pages of counts that stand in one partition."""
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for page, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            total[page] = total.get(page, 0) + np.frombuffer(counts.as_py(), "<u4").astype("<i8")
-    if total:
-        yield pa.record_batch({"page": pa.array(list(total), pa.int32()), "counts": pa.array([c.tobytes() for c in total.values()], pa.binary())})
-
-
-def _levels(profile: DataFrame) -> np.ndarray:
-    """How common the shingles of each slot are, in powers of two above the average."""
-    pages = profile.where("page is not null").select("page", "counts").repartition("page").mapInArrow(_summed, "page int, counts binary").collect()
-    common = np.zeros(_COMMON)
-    for page, counts in pages:
-        common[page * _PAGE : (page + 1) * _PAGE] += np.frombuffer(bytes(counts), "<i8")
-    usual = max(1.0, common.mean())
-    return np.clip(np.log2(np.maximum(common, 1) / usual), 0, 15).astype(np.uint64)
-
-
-def _rarest(found: _Shingles, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _rarest(found: _Shingles, common: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Of each text so many of its rarest shingles that an overlap of ``percent`` must hold one; with owners."""
-    level = levels[sketch.slot_of(found.values, _COMMON)]
-    placed = np.sort((found.owner.astype(np.uint64) << _HASH_BITS) | (level << np.uint64(48)) | (found.values >> np.uint64(4)))
+    keys = found.values >> np.uint64(1)
+    if common is not None:
+        keys |= sketch.is_set(common, sketch.slot_of(keys, 8 * len(common))).astype(np.uint64) << np.uint64(51)
+    placed = np.sort((found.owner.astype(np.uint64) << _HASH_BITS) | keys)
     nth = np.arange(len(placed)) - found.cuts[found.owner]
     keep = nth < (found.sizes - -(-percent * found.sizes // 100) + 1)[found.owner]
     return placed[keep] & _HASH_MASK, found.owner[keep]
 
 
-def _key_slots(size: int, percent: int, levels, counters: int):
+def _key_slots(size: int, percent: int, common, counters: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words.blocks(words.text_column(batch), most=_TEXTS):
-                keys, _ = _rarest(_Shingles(block, size), levels.value, percent)
+                keys, _ = _rarest(_Shingles(block, size), common and common.value, percent)
                 slots, count = np.unique(sketch.slot_of(keys, counters), return_counts=True)
-                yield pa.record_batch({"slot": pa.array(slots, pa.int32()), "again": pa.array(count > 1)})
+                yield pa.record_batch({"slot": pa.array(slots, pa.int32()), "n": pa.array(count, pa.int32())})
 
     return run
 
 
-def _key_rows(size: int, percent: int, levels, counters: int, repeated):
+def _key_rows(size: int, percent: int, common, counters: int, repeated):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words.blocks(words.text_column(batch), most=_TEXTS):
                 found = _Shingles(block, size)
-                keys, owner = _rarest(found, levels.value, percent)
+                keys, owner = _rarest(found, common.value, percent)
                 met = sketch.is_set(repeated.value, sketch.slot_of(keys, counters))
                 rows = np.unique(np.stack([keys[met].view(np.int64), found.nodes()[owner[met]]], 1), axis=0)
                 yield pa.record_batch({"key": pa.array(rows[:, 0]), "node": pa.array(rows[:, 1])})
@@ -245,13 +209,18 @@ def near_duplicates(
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col("text").cast("string").alias("text"))
     id_type = slim.schema["id"].dataType.simpleString()
-    profile = written(slim.mapInArrow(_profile_rows(shingle), f"id {id_type}, node long, n_shingles long, counts binary, page int"), "document_shingles")
-    levels = slim.sparkSession.sparkContext.broadcast(_levels(profile))
-    texts = profile.where("page is null")
-    keys_expected = int(texts.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 100
-    counters = sketch.counters_for(keys_expected, most_counters)
-    repeated = sketch.share_repeated(slim.select("text").mapInArrow(_key_slots(shingle, percent, levels, counters), "slot int, again boolean"), counters)
-    keyed = written(slim.select("text").mapInArrow(_key_rows(shingle, percent, levels, counters, repeated), "key long, node long"), "shared_shingles")
+    texts = written(slim.mapInArrow(_profile_rows(shingle), f"id {id_type}, node long, n_shingles long, counts binary"), "document_shingles")
+    expected = int(texts.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 100
+    counters = sketch.counters_for(expected, most_counters)
+
+    def often(common, least: int):
+        """Slots of keys that occur at least so often among the rarest of all texts."""
+        counted = slim.select("text").mapInArrow(_key_slots(shingle, percent, common, counters), "slot int, n int")
+        return sketch.share_repeated(counted, counters, least)
+
+    common = often(None, COMMON_FROM)
+    repeated = often(common, 2)
+    keyed = written(slim.select("text").mapInArrow(_key_rows(shingle, percent, common, counters, repeated), "key long, node long"), "shared_shingles")
 
     met = written(_meetings(keyed), "meeting_nodes")
     nodes = texts.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("counts").alias("counts"))

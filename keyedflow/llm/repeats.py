@@ -38,7 +38,7 @@ def _sketch_rows(window: int, gram: int, size: int):
             for block in words.blocks(words.text_column(batch)):
                 slots = sketch.slot_of(_representatives(words.split_words(block), window, gram)[1], size)
                 slots, count = np.unique(slots, return_counts=True)
-                yield pa.record_batch({"slot": pa.array(slots, pa.int32()), "again": pa.array(count > 1)})
+                yield pa.record_batch({"slot": pa.array(slots, pa.int32()), "n": pa.array(count, pa.int32())})
 
     return run
 
@@ -131,7 +131,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, gram: int = 10, most_count
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counters = sketch.counters_for(size // 32, most_counters)
-    counted = slim.select("text").mapInArrow(_sketch_rows(window, gram, counters), "slot int, again boolean")
+    counted = slim.select("text").mapInArrow(_sketch_rows(window, gram, counters), "slot int, n int")
     repeated = sketch.share_repeated(counted, counters)
 
     rows = slim.mapInArrow(_window_rows(window, gram, counters, repeated), "doc long, span long, window long")

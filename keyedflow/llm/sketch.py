@@ -28,14 +28,14 @@ def share_bits(slots: DataFrame, size: int) -> Broadcast:
     return slots.sparkSession.sparkContext.broadcast(table)
 
 
-def share_repeated(counted: DataFrame, size: int) -> Broadcast:
-    """A broadcast table of the slots that occur twice or more in all rows of ``counted``.
+def share_repeated(counted: DataFrame, size: int, least: int = 2) -> Broadcast:
+    """A broadcast table of the slots that occur ``least`` times or more in all rows of ``counted``.
 
-    Its rows ``(slot, again)`` are what single tasks have seen of a slot: once, or ``again``.  Summed
-    here, they overestimate how often a hash occurs and never miss a repeated one.
+    Its rows ``(slot, n)`` are what single tasks have counted.  Summed here, they overestimate how
+    often a hash occurs and never miss a repeated one.
     """
-    twice = counted.groupBy("slot").agg((F.bool_or("again") | (F.count("*") > 1)).alias("twice")).where("twice")
-    return share_bits(twice.select(F.col("slot").cast("long").alias("slot")), size)
+    often = counted.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return share_bits(often.select(F.col("slot").cast("long").alias("slot")), size)
 
 
 def counters_for(expected: int, most: int) -> int:
