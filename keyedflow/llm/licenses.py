@@ -98,18 +98,19 @@ class NoticeFinder:
         heads = None
         for name, template in zip(self.names, self.templates, strict=True):
             size = len(template)
+            reach = size + size // 4 + 1
             need = max(2, int(np.ceil(self.coverage * size)))
             mine = hits[np.isin(found.hashes[hits], np.array(template, np.uint64))]
             if len(mine) < need:
                 continue
             text = np.searchsorted(found.last, mine, "right")
-            dense = np.flatnonzero((mine[need - 1 :] - mine[: len(mine) - need + 1] < 2 * size) & (text[need - 1 :] == text[: len(mine) - need + 1]))
+            dense = np.flatnonzero((mine[need - 1 :] - mine[: len(mine) - need + 1] < reach) & (text[need - 1 :] == text[: len(mine) - need + 1]))
             done = -1
             for k in dense.tolist():
                 start, owner = int(mine[k]), int(text[k])
                 if start <= done:
                     continue
-                piece = found.hashes[start : min(start + 2 * size, int(found.last[owner]))].tolist()
+                piece = found.hashes[start : min(start + reach, int(found.last[owner]))].tolist()
                 pairs = align(piece, template)
                 if len(pairs) < need or pairs[0][0] > 0:
                     continue
@@ -125,7 +126,8 @@ class NoticeFinder:
 def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, coverage: float = 0.8, id_col: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: id and ``notices``, in order of place.
 
-    A notice counts when at least ``coverage`` of its words are aligned within twice its length.
+    A notice counts when at least ``coverage`` of its words are aligned within
+    little more than its length.
     Words are compared without regard to case and punctuation.  Null and empty texts have none.
     """
 

@@ -113,7 +113,7 @@ class CharTagger:
                 at = back[t][np.arange(len(busy)), at] if t else at
         return tags
 
-    def fit(self, chars: np.ndarray, tags: np.ndarray, rounds: int = 300, batch: int = 96, rate: float = 0.02, seed: int = 4) -> None:
+    def fit(self, chars: np.ndarray, tags: np.ndarray, rounds: int = 400, batch: int = 96, rate: float = 0.02, seed: int = 4) -> None:
         """Maximise the likelihood of the tags of all windows with Adam."""
         rng = np.random.default_rng(seed)
         weights = [*self.ways[0], *self.ways[1], self.bias, self.steps]
