@@ -200,7 +200,8 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses and documents per e-mail domain (the lower-cased text after the last @)."""
     emails = email_values(contact_fields(read_contact_docs(spark, data_dir), ("email_hist",)))
-    domain = F.lower(F.substring_index("email", "@", -1))
+    # Java lowers these two letters by context; each stands for one letter here.
+    domain = F.lower(F.translate(F.substring_index("email", "@", -1), "İΣ", "iσ"))
     with_domain = emails.where(F.col("email").contains("@")).withColumn("domain", domain).where(F.col("domain") != "")
     return with_domain.groupBy("domain").agg(
         F.count(F.lit(1)).alias("addresses"), F.countDistinct(KEY).alias("docs")
@@ -217,7 +218,7 @@ def phone_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_emails(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_emails(spark: SparkSession, data_dir: str, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog estimate of the distinct non-empty addresses of current documents."""
     emails = email_values(contact_fields(read_contact_docs(spark, data_dir), ("email_hist",))).where(F.col("email") != "")
     return emails.agg(approx_distinct("email", rsd).cast("double").alias("emails_estimate"))

@@ -260,14 +260,15 @@ PROBE_TABLE_SCHEMA = T.StructType(
 
 def probe_table(path: str) -> KeyedTable:
     """The keyed probe table: key ``(run_id, id)``."""
-    return KeyedTable(path, PROBE_TABLE_SCHEMA, ("run_id", "id"), ("write_ns", "site_id"))
+    return KeyedTable(path, PROBE_TABLE_SCHEMA, ("run_id", "id"), ())
 
 
 def load_probe_log(spark: SparkSession, writes: DataFrame, table: KeyedTable, reject_path: str) -> DataFrame:
     """Create the probe table if absent and upsert the write log into it.  Rows with a null
-    key go to ``reject_path``.  The write has a fixed id, so a rerun replaces it."""
+    key go to ``reject_path``.  A key loaded again takes its row from the later load; within one log
+    the greatest write time wins."""
     ensure_table(spark, table)
-    upsert(writes, table, "probe_writes", seq=0, reject_path=reject_path)
+    upsert(writes, table, "probe_writes", reject_path=reject_path)
     return read_table(spark, table)
 
 

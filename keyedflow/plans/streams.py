@@ -76,10 +76,10 @@ def contact_search_fields_stream(spark: SparkSession, data_dir: str) -> DataFram
     return read_table(spark, table).drop("updated_at")
 
 
-def messages_per_minute_stream(spark: SparkSession, data_dir: str, watermark: str = "1 day") -> DataFrame:
+def messages_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records per topic and one-minute window of record time, counted as a stream."""
     root = new_work_dir(spark, "messages_per_minute_stream")
     records = read_topic(spark, data_dir, None, glob=TOPIC_FILE)
     table = counts_table(f"{root}/table")
-    S.run(S.upsert_stream(records_per_window(records, "1 minute", watermark), table, f"{root}/checkpoint", writer="minute"))
+    S.run(S.upsert_stream(records_per_window(records, "1 minute"), table, f"{root}/checkpoint", writer="minute"))
     return read_table(spark, table)

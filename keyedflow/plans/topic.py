@@ -112,7 +112,7 @@ def approx_distinct_persons_daily(spark: SparkSession, data_dir: str, rsd: float
     )
 
 
-_BIRTHDATE_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_BIRTHDATE_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def birthdate_ok(text: str) -> F.Column:

@@ -31,12 +31,15 @@ def counts_table(path: str) -> KeyedTable:
     return KeyedTable(path, COUNTS_SCHEMA, ("topic", "window_start"), ())
 
 
-def records_per_window(records: DataFrame, window: str = "1 minute", watermark: str = "1 day") -> DataFrame:
-    """Streaming ``topic, window_start, window_end, records`` over distinct records."""
-    distinct = (
-        records.select("topic", "partition", "offset", "timestamp")
-        .withWatermark("timestamp", watermark)
-        .dropDuplicates(["topic", "partition", "offset", "timestamp"])
-    )
+def records_per_window(records: DataFrame, window: str = "1 minute", watermark: str | None = None) -> DataFrame:
+    """Streaming ``topic, window_start, window_end, records`` over distinct records.
+
+    Every record counts, however late, so the ids seen stay in the state store.  A ``watermark``
+    bounds that store, at the price of dropping records that come later than it.
+    """
+    slim = records.select("topic", "partition", "offset", "timestamp")
+    if watermark is not None:
+        slim = slim.withWatermark("timestamp", watermark)
+    distinct = slim.dropDuplicates(["topic", "partition", "offset", "timestamp"])
     counts = distinct.groupBy("topic", F.window("timestamp", window).alias("w")).agg(F.count(F.lit(1)).alias("records"))
     return counts.select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
