@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyedflow.functions.messages import ENVELOPE_SCHEMA, PERSON_TOPIC
-from keyedflow.sources.tables import read_table
+from keyedflow.sources.tables import KeyedTable, read_table
 from keyedflow.sources.topic import read_topic
 from keyedflow.streaming import ingest as S
-from keyedflow.streaming.windows import counts_table, records_per_window
+from keyedflow.streaming import lag
+from keyedflow.streaming.windows import count_windows, counts_table
 from keyedflow.workspace import new_work_dir
 
 TOPIC_FILE = "topic_messages.parquet"
@@ -62,7 +63,7 @@ def topic_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "topic_raw_landing")
     records = read_topic(spark, data_dir, None, glob=TOPIC_FILE)
     S.run(S.start(records, f"{root}/checkpoint", S.land_raw_records(f"{root}/raw"), output_mode="append"))
-    return spark.read.parquet(f"{root}/raw").select(
+    return S.read_landed_records(spark, f"{root}/raw").select(
         "topic", "day", "partition", "offset", "key", "value", "timestamp", "timestampType"
     )
 
@@ -81,5 +82,24 @@ def messages_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "messages_per_minute_stream")
     records = read_topic(spark, data_dir, None, glob=TOPIC_FILE)
     table = counts_table(f"{root}/table")
-    S.run(S.upsert_stream(records_per_window(records, "1 minute"), table, f"{root}/checkpoint", writer="minute"))
+    S.run(count_windows(records, table, f"{root}/records", f"{root}/checkpoint"))
     return read_table(spark, table)
+
+
+def _first_seen(spark: SparkSession, data_dir: str, job: str, max_lag_ns: int) -> KeyedTable:
+    """Stream both probe logs into a new table of first sightings."""
+    root = new_work_dir(spark, job)
+    writes, sightings = (S.stream_table_file(spark, data_dir, name) for name in ("probe_writes", "probe_sightings"))
+    table = lag.first_seen_table(f"{root}/table")
+    S.run(lag.track_first_seen(writes, sightings, table, f"{root}/events", f"{root}/checkpoint", max_lag_ns=max_lag_ns))
+    return table
+
+
+def replication_lag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per write its first sighting within a minute and the lag, kept current as both logs stream in."""
+    return lag.lags(spark, _first_seen(spark, data_dir, "replication_lag_stream", 60 * lag.NANOS_PER_SECOND))
+
+
+def lag_sla_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes that no site saw within a second, kept current as both logs stream in."""
+    return lag.overdue(spark, _first_seen(spark, data_dir, "lag_sla_alerts_stream", lag.NANOS_PER_SECOND))

@@ -12,9 +12,7 @@ track of which files it has read in the query checkpoint, as the Kafka source do
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.messages import ENVELOPE_SCHEMA
@@ -50,18 +48,20 @@ def read_topic(
     return df.where(F.col("topic") == F.lit(topic)) if topic else df
 
 
-def envelope(df: DataFrame, topic: str | Column, timestamp: Column | None = None) -> DataFrame:
+def envelope(
+    df: DataFrame, topic: str | Column, timestamp: Column | None = None, *, first_offset: int = 0, partitions: int = 8
+) -> DataFrame:
     """Give ``key``/``value`` text records a topic envelope for the offline sink.
 
-    Each Spark partition becomes one topic partition, and offsets rise within it in write
-    order (with gaps, as compacted topics have); no shuffle is needed."""
+    The key's hash chooses the topic partition.  Offsets rise in write order from
+    ``first_offset`` (with gaps, as compacted topics have); no shuffle is needed."""
     t = F.lit(topic) if isinstance(topic, str) else topic
     return df.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         t.alias("topic"),
-        F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        F.pmod(F.hash("key"), F.lit(partitions)).alias("partition"),
+        (F.monotonically_increasing_id() + F.lit(first_offset)).alias("offset"),
         (timestamp if timestamp is not None else F.current_timestamp()).alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -71,8 +71,8 @@ def write_topic(df: DataFrame, target: str, *, fmt: str = "parquet", topic: str
     """Publish ``key``/``value`` records and return how many were delivered.
 
     Kafka: the sink fails the job when a record cannot be sent.  Offline: the records are
-    written as envelope files under ``target`` and counted back; the job fails unless every
-    record arrived."""
+    written as envelope files under ``target``, after all offsets present, and counted back from
+    these files; the job fails unless every record arrived.  One publisher writes at a time."""
     if fmt == "kafka":
         w = df.select("key", "value", *(["topic"] if "topic" in df.columns else [])).write.format("kafka")
         w = w.option("kafka.bootstrap.servers", target)
@@ -82,21 +82,27 @@ def write_topic(df: DataFrame, target: str, *, fmt: str = "parquet", topic: str
             w = w.option(k, v)
         w.save()
         return -1
-    if "partition" not in df.columns:
-        df = envelope(df, topic if topic else F.col("topic"))
     spark = df.sparkSession
-    records = df.persist()
-    expected = records.count()
-    # Only files written since shortly before this publish are counted back, so the check
-    # costs the size of this write, not of the whole topic.
-    since = (datetime.now(timezone.utc) - timedelta(minutes=10)).strftime("%Y-%m-%dT%H:%M:%S")
-    records.write.mode("append").parquet(target)
-    records.unpersist()
-    reader = spark.read.schema(ENVELOPE_SCHEMA).option("modifiedAfter", since).option("timeZone", "UTC")
-    delivered = reader.parquet(target).count()
+    spark.createDataFrame([], ENVELOPE_SCHEMA).coalesce(1).write.mode("ignore").parquet(target)
+    before = spark.read.schema(ENVELOPE_SCHEMA).parquet(target)
+    earlier = set(before.inputFiles())
+    if "partition" not in df.columns:
+        greatest = before.agg(F.max("offset")).first()[0]
+        df = envelope(df, topic if topic else F.col("topic"), first_offset=0 if greatest is None else greatest + 1)
+    sent = Observation()
+    df.observe(sent, F.count(F.lit(1)).alias("records")).write.mode("append").parquet(target)
+    expected = sent.get.get("records", 0)
+    _check_delivery(spark, target, earlier, expected)
+    return expected
+
+
+def _check_delivery(spark: SparkSession, target: str, earlier: set[str], expected: int) -> None:
+    """Fail unless the files that ``target`` holds beyond the ``earlier`` ones have all records."""
+    reader = spark.read.schema(ENVELOPE_SCHEMA)
+    files = [f for f in reader.parquet(target).inputFiles() if f not in earlier]
+    delivered = reader.parquet(*files).count() if files else 0
     if delivered < expected:
         raise RuntimeError(f"only {delivered} of {expected} records reached {target}")
-    return expected
 
 
 def read_csv_stream(spark: SparkSession, path: str, schema, *, header: bool = True, **options: str) -> DataFrame:

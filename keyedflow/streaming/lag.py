@@ -1,84 +1,89 @@
 """Replication lag while writes and sightings are still arriving.
 
-Both logs are streams.  A write waits at most ``max_lag`` for its sightings: a stream-stream
-left outer join on the key, with the sighting time bounded to ``[write, write + max_lag]``,
-lets Spark drop join state once the watermark passes that bound, so state stays proportional to
-the writes of the last ``max_lag`` plus the watermark delay.  A following aggregate takes the
-earliest matching sighting per write and emits the write once its window can no longer change
-(append mode), so each write is reported exactly once.
-
-The watermark delay must cover how far rows of either log arrive out of time order; rows later
-than that are dropped by the watermark.  Times are epoch nanoseconds; event-time columns for
-the watermark are derived from them (floored to microseconds, which keeps every bound exact).
+Both logs are streams.  Each micro-batch files its rows in a :class:`~keyedflow.streaming.timelog.TimeLog`,
+finds the first sighting of every write it touched anew and upserts it into a keyed table.  A row counts
+however late it arrives: a late sighting corrects a lag and withdraws an alert.  Only rows within
+``max_lag`` of the batch's own times are read back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from keyedflow.functions.timeutil import elapsed_ms, nanos_to_timestamp
+from keyedflow.functions.timeutil import elapsed_ms
+from keyedflow.sources.tables import KeyedTable, ensure_table, read_table, upsert
+from keyedflow.streaming.ingest import start, write_name
+from keyedflow.streaming.timelog import TimeLog
 
 NANOS_PER_SECOND = 1_000_000_000
 
+EVENT_SCHEMA = T.StructType().add("run_id", "long").add("id", "long").add("seen", "boolean").add("at_ns", "long")
+FIRST_SEEN_SCHEMA = T.StructType().add("run_id", "long").add("id", "long").add("write_ns", "long").add("first_seen_ns", "long")
 
-def _writes(writes: DataFrame, watermark: str) -> DataFrame:
-    return (
-        writes.select("run_id", "id", "write_ns")
-        .withColumn("write_ts", nanos_to_timestamp("write_ns"))
-        .withWatermark("write_ts", watermark)
-    )
 
+def first_seen_table(path: str) -> KeyedTable:
+    """Per write (run_id, id) its time and first sighting so far."""
+    return KeyedTable(path, FIRST_SEEN_SCHEMA, ("run_id", "id"))
 
-def _sightings(sightings: DataFrame, watermark: str) -> DataFrame:
-    return (
-        sightings.select(F.col("run_id").alias("s_run_id"), F.col("id").alias("s_id"), "seen_ns")
-        .withColumn("seen_ts", nanos_to_timestamp("seen_ns"))
-        .withWatermark("seen_ts", watermark)
-    )
 
+def _first_seen(events: DataFrame, max_lag_ns: int) -> DataFrame:
+    """``run_id, id, write_ns, first_seen_ns`` per distinct write among ``events``."""
+    key = ["run_id", "id"]
+    writes = events.where("NOT seen").groupBy(*key).agg(F.min("at_ns").alias("write_ns"))
+    sightings = events.where("seen").select(*key, "at_ns")
+    in_time = F.col("at_ns").between(F.col("write_ns"), F.col("write_ns") + F.lit(max_lag_ns))
+    seen = writes.join(sightings, key).where(in_time).groupBy(*key).agg(F.min("at_ns").alias("first_seen_ns"))
+    return writes.join(seen, key, "left")
 
-def _within(w: DataFrame, s: DataFrame, bound_ns: int):
-    bound_us = bound_ns // 1000
-    return (
-        (w["run_id"] == s["s_run_id"])
-        & (w["id"] == s["s_id"])
-        & (s["seen_ns"] >= w["write_ns"])
-        & (s["seen_ns"] <= w["write_ns"] + F.lit(bound_ns))
-        & (s["seen_ts"] >= w["write_ts"])
-        & (s["seen_ts"] <= w["write_ts"] + F.expr(f"INTERVAL {bound_us} MICROSECONDS"))
-    )
 
-
-def replication_lag_stream(
+def track_first_seen(
     writes: DataFrame,
     sightings: DataFrame,
+    table: KeyedTable,
+    log_path: str,
+    checkpoint: str,
+    *,
     max_lag_ns: int = 60 * NANOS_PER_SECOND,
-    watermark: str = "5 minutes",
-    window: str = "1 minute",
-) -> DataFrame:
-    """Streaming ``run_id, id, write_ns, first_seen_ns, lag_ms`` per distinct write; both are
-    null when no sighting falls within ``max_lag_ns`` after the write.  Run in append mode."""
-    w = _writes(writes, watermark)
-    s = _sightings(sightings, watermark)
-    joined = w.join(s, _within(w, s, max_lag_ns), "leftOuter")
-    per_write = joined.groupBy(F.window("write_ts", window), "run_id", "id", "write_ns").agg(
-        F.min("seen_ns").alias("first_seen_ns")
-    )
-    return per_write.select("run_id", "id", "write_ns", "first_seen_ns", elapsed_ms("first_seen_ns", "write_ns").alias("lag_ms"))
-
-
-def lag_sla_alerts(
-    writes: DataFrame,
-    sightings: DataFrame,
-    threshold_ns: int = NANOS_PER_SECOND,
-    watermark: str = "5 minutes",
-) -> DataFrame:
-    """Streaming alerts ``run_id, id, write_ns, deadline_ns``: one per distinct write with no
-    sighting in ``[write_ns, write_ns + threshold_ns]``, emitted once the watermark passes the
-    deadline.  Run in append mode."""
-    w = _writes(writes, watermark).dropDuplicates(["run_id", "id", "write_ts"])
-    s = _sightings(sightings, watermark)
-    joined = w.join(s, _within(w, s, threshold_ns), "leftOuter")
-    alerts = joined.where(F.col("s_run_id").isNull())
-    return alerts.select("run_id", "id", "write_ns", (F.col("write_ns") + F.lit(threshold_ns)).alias("deadline_ns"))
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep ``table`` (see :func:`first_seen_table`) current while both logs stream in.
+
+    A sighting counts from its write's time up to ``max_lag_ns`` later.  Rows without a key or a time
+    are left out.  Replayed batches and repeated rows change nothing.
+    """
+    spark = writes.sparkSession
+    log = TimeLog(log_path, EVENT_SCHEMA, f"at_ns div {NANOS_PER_SECOND}")
+    reach = -(-max_lag_ns // NANOS_PER_SECOND) + 1
+    wrote = writes.select("run_id", "id", F.lit(False).alias("seen"), F.col("write_ns").alias("at_ns"))
+    saw = sightings.select("run_id", "id", F.lit(True).alias("seen"), F.col("seen_ns").alias("at_ns"))
+
+    def correct(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            log.add(batch)
+            touched = log.near(spark, batch, reach).join(batch.select("run_id", "id").distinct(), ["run_id", "id"], "left_semi")
+            upsert(_first_seen(touched, max_lag_ns), table, write_name("lag", batch, batch_id))
+        finally:
+            batch.unpersist()
+
+    ensure_table(spark, table)
+    return start(wrote.union(saw).dropna(), checkpoint, correct, output_mode="append", trigger=trigger)
+
+
+def lags(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """``run_id, id, write_ns, first_seen_ns, lag_ms`` per write; the last two are null if it was not seen in time."""
+    return read_table(spark, table).withColumn("lag_ms", elapsed_ms("first_seen_ns", "write_ns"))
+
+
+def overdue(spark: SparkSession, table: KeyedTable, threshold_ns: int = NANOS_PER_SECOND, as_of_ns: int | None = None) -> DataFrame:
+    """``run_id, id, write_ns, deadline_ns`` of writes not seen within ``threshold_ns``.
+
+    With ``as_of_ns`` only deadlines up to that time raise an alert; without it all do, as at the end of input.
+    """
+    deadline = F.col("write_ns") + F.lit(threshold_ns)
+    late = F.col("first_seen_ns").isNull() | (F.col("first_seen_ns") > deadline)
+    alerts = read_table(spark, table).where(late).select("run_id", "id", "write_ns", deadline.alias("deadline_ns"))
+    return alerts if as_of_ns is None else alerts.where(F.col("deadline_ns") <= F.lit(as_of_ns))

@@ -2,13 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.functions.csvlines import READING_SCHEMA_DDL
 from keyedflow.functions.messages import PERSON_TOPIC, person_messages
 from keyedflow.operators.lag import stamp_writes
 from keyedflow.operators.lookup import lookup, lookup_many
-from keyedflow.sources.topic import read_csv_stream, read_topic, write_topic
+from keyedflow.sources.topic import _check_delivery, read_csv_stream, read_topic, write_topic
 from keyedflow.streaming.ingest import run, start, write_batches
 
 
@@ -54,4 +55,16 @@ def test_publish_counts_only_its_own_files(spark, scratch, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert first == second == persons.count()
-    assert read_topic(spark, f"{scratch}/topic", PERSON_TOPIC, stream=False).count() == 2 * first
+    back = read_topic(spark, f"{scratch}/topic", PERSON_TOPIC, stream=False)
+    assert back.select("topic", "partition", "offset").distinct().count() == back.count() == 2 * first
+
+
+def test_publish_notices_a_lost_file(spark, scratch):
+    messages = spark.createDataFrame([(str(i), "{}") for i in range(8)], "key string, value string").repartition(4)
+    write_topic(messages, f"{scratch}/topic", topic="t")
+    earlier = set(spark.read.parquet(f"{scratch}/topic").inputFiles())
+    write_topic(messages, f"{scratch}/topic", topic="t")
+    _check_delivery(spark, f"{scratch}/topic", earlier, 8)
+    lost = next(f for f in spark.read.parquet(f"{scratch}/topic").inputFiles() if f not in earlier and spark.read.parquet(f).count())
+    with pytest.raises(RuntimeError, match="of 8 records"):
+        _check_delivery(spark, f"{scratch}/topic", earlier | {lost}, 8)
