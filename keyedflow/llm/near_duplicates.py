@@ -24,6 +24,7 @@ from keyedflow.llm.tables import read_table, written
 GROUPS, FINE_GROUPS = 64, 1024
 #: Texts in a block, so that a text's place and a 52-bit hash fit into one number and sort at once.
 _TEXTS = 1 << 12
+_ID_SLOTS = 1 << 26
 _HASH_BITS = np.uint64(52)
 _HASH_MASK = np.uint64((1 << 52) - 1)
 #: A shingle seen so often counts as common, and texts meet under it only for want of rarer ones.
@@ -50,11 +51,12 @@ class _Shingles:
         self.cuts = np.searchsorted(self.owner, np.arange(len(count) + 1))
         self.sizes = np.diff(self.cuts)
 
-    def points(self, groups: int) -> pa.Array:
-        """Per text how many shingles fall into each hash group, as bytes."""
+    def points(self, groups: int, kind: str) -> pa.Array:
+        """Per text how many shingles fall into each hash group, as numbers of this kind and up to its greatest."""
         n = len(self.sizes)
         group = (self.values % np.uint64(groups)).astype(np.int64)
-        counts = np.bincount(self.owner * groups + group, minlength=n * groups).reshape(n, groups).astype("<u4")
+        counts = np.bincount(self.owner * groups + group, minlength=n * groups).reshape(n, groups)
+        counts = np.minimum(counts, np.iinfo(kind).max).astype(kind)
         return pa.array([row.tobytes() for row in counts], pa.binary())
 
     def nodes(self) -> np.ndarray:
@@ -75,7 +77,7 @@ def _profile_rows(size: int):
                         "id": words.text_column(batch, "id").slice(block.first, len(found.sizes)),
                         "node": pa.array(found.nodes()),
                         "n_shingles": pa.array(found.sizes, pa.int64()),
-                        "counts": found.points(GROUPS),
+                        "counts": found.points(GROUPS, "<u4"),
                     }
                 )
 
@@ -93,10 +95,15 @@ def _rarest(found: _Shingles, common: np.ndarray | None, percent: int) -> tuple[
     return placed[keep] & _HASH_MASK, found.owner[keep]
 
 
-def _key_slots(size: int, percent: int, common, counters: int):
+def _chosen(batch: pa.RecordBatch, wanted) -> pa.Array:
+    """Texts of the batch whose slot is set in the shared table ``wanted``."""
+    return words.text_column(batch).filter(pa.array(sketch.is_set(wanted.value, words.text_column(batch, "slot").to_numpy())))
+
+
+def _key_slots(size: int, percent: int, wanted, common, counters: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in words.blocks(words.text_column(batch), most=_TEXTS):
+            for block in words.blocks(_chosen(batch, wanted), most=_TEXTS):
                 keys, _ = _rarest(_Shingles(block, size), common and common.value, percent)
                 slots, count = np.unique(sketch.slot_of(keys, counters), return_counts=True)
                 yield pa.record_batch({"slot": pa.array(slots, pa.int32()), "n": pa.array(count, pa.int32())})
@@ -104,10 +111,10 @@ def _key_slots(size: int, percent: int, common, counters: int):
     return run
 
 
-def _key_rows(size: int, percent: int, common, counters: int, repeated):
+def _key_rows(size: int, percent: int, wanted, common, counters: int, repeated):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in words.blocks(words.text_column(batch), most=_TEXTS):
+            for block in words.blocks(_chosen(batch, wanted), most=_TEXTS):
                 found = _Shingles(block, size)
                 keys, owner = _rarest(found, common.value, percent)
                 met = sketch.is_set(repeated.value, sketch.slot_of(keys, counters))
@@ -117,16 +124,15 @@ def _key_rows(size: int, percent: int, common, counters: int, repeated):
     return run
 
 
-def _set_rows(size: int, wanted, slots: int, whole: bool):
+def _set_rows(size: int, wanted, whole: bool):
     """The sets of texts whose ids are wanted (and a few more): all members, or a point of fine groups."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = sketch.is_set(wanted.value, words.text_column(batch, "slot").to_numpy())
-            for block in words.blocks(words.text_column(batch).filter(pa.array(chosen)), most=_TEXTS):
+            for block in words.blocks(_chosen(batch, wanted), most=_TEXTS):
                 found = _Shingles(block, size)
                 members = [found.values[a:b].tobytes() for a, b in zip(found.cuts[:-1], found.cuts[1:], strict=True)] if whole else []
-                yield pa.record_batch({"node": pa.array(found.nodes()), "value": pa.array(members, pa.binary()) if whole else found.points(FINE_GROUPS)})
+                yield pa.record_batch({"node": pa.array(found.nodes()), "value": pa.array(members, pa.binary()) if whole else found.points(FINE_GROUPS, "u1")})
 
     return run
 
@@ -150,15 +156,16 @@ def _bounded_pairs(percent: int):
     return run
 
 
-def _within_bound(percent: int):
-    """Pairs whose points allow enough overlap."""
+def _within_bound(percent: int, kind: str):
+    """Pairs whose points allow enough overlap, or hold a count too great for its kind."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = (
-                np.frombuffer(b"".join(words.text_column(batch, name).to_pylist()), "<u4").reshape(len(batch), -1) for name in ("one", "other")
+                np.frombuffer(b"".join(words.text_column(batch, name).to_pylist()), kind).reshape(len(batch), -1) for name in ("one", "other")
             )
             keep = enough(bound(one, other), one.sum(1, dtype=np.int64), other.sum(1, dtype=np.int64), percent)
+            keep |= np.maximum(one, other).max(1, initial=0) == np.iinfo(kind).max
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
@@ -213,14 +220,20 @@ def near_duplicates(
     expected = int(texts.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 100
     counters = sketch.counters_for(expected, most_counters)
 
+    # Of texts with equal sets only one brings its shingles (or a few more, where ids share a slot).
+    slot = F.pmod(F.xxhash64("id"), F.lit(_ID_SLOTS))
+    placed_texts = slim.select("text", slot.alias("slot"))
+    firsts = texts.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"))
+    one_each = sketch.share_bits(firsts.select(slot.alias("slot")), _ID_SLOTS)
+
     def often(common, least: int):
         """Slots of keys that occur at least so often among the rarest of all texts."""
-        counted = slim.select("text").mapInArrow(_key_slots(shingle, percent, common, counters), "slot int, n int")
+        counted = placed_texts.mapInArrow(_key_slots(shingle, percent, one_each, common, counters), "slot int, n int")
         return sketch.share_repeated(counted, counters, least)
 
     common = often(None, COMMON_FROM)
     repeated = often(common, 2)
-    keyed = written(slim.select("text").mapInArrow(_key_rows(shingle, percent, common, counters, repeated), "key long, node long"), "shared_shingles")
+    keyed = written(placed_texts.mapInArrow(_key_rows(shingle, percent, one_each, common, counters, repeated), "key long, node long"), "shared_shingles")
 
     met = written(_meetings(keyed), "meeting_nodes")
     nodes = texts.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("counts").alias("counts"))
@@ -238,12 +251,11 @@ def near_duplicates(
         Only the texts of the pairs at hand are read into sets.
         """
         pairs = written(pairs, "likely_links")
-        slot = F.pmod(F.xxhash64("id"), F.lit(1 << 26))
         for whole in (False, True) if fine else (True,):
             either = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-            wanted = sketch.share_bits(nodes.join(either, "node").select(slot.alias("slot")), 1 << 26)
-            sets = slim.select("text", slot.alias("slot")).mapInArrow(_set_rows(shingle, wanted, 1 << 26, whole), "node long, value binary")
-            test = _verified(percent) if whole else _within_bound(percent)
+            wanted = sketch.share_bits(nodes.join(either, "node").select(slot.alias("slot")), _ID_SLOTS)
+            sets = placed_texts.mapInArrow(_set_rows(shingle, wanted, whole), "node long, value binary")
+            test = _verified(percent) if whole else _within_bound(percent, "u1")
             pairs = written(ends(pairs, sets, "value").mapInArrow(test, "a long, b long").distinct(), "links")
         return pairs
 
@@ -254,7 +266,7 @@ def near_duplicates(
         apart = placed.join(leader, "key").where("part != lead.part")
         likely = apart.groupBy(F.col("node").alias("a"), F.col("lead.node").alias("b")).agg(F.sum("keys").alias("keys"))
         best = likely.groupBy("a").agg(F.max_by("b", "keys").alias("b"))
-        parts = _joined(parts, linked(ends(best, nodes, "counts").mapInArrow(_within_bound(percent), "a long, b long")))
+        parts = _joined(parts, linked(ends(best, nodes, "counts").mapInArrow(_within_bound(percent, "<u4"), "a long, b long")))
     parts = _joined(parts, linked(_open_pairs(met, nodes, parts, percent), fine=True))
 
     smallest = nodes.join(parts, "node").groupBy("part").agg(F.min("id").alias("component"))
