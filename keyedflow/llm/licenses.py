@@ -1,16 +1,19 @@
 """Find license notices in whole texts by patience alignment with templates.
 
-Where enough words of a template stand close together, text and template are aligned: words that are
-unique on both sides are anchors, the longest increasing run of anchors is kept, and the gaps between
-them are aligned in the same way.  The share of template words aligned is the coverage, so notices
-with changed, missing or inserted words are still found.
+A template's deciding words, its license's name and version, must stand in the text together and
+unchanged.  Around them text and template are aligned: words that are unique on both sides are anchors,
+the longest increasing run of anchors is kept, and the gaps between them are aligned in the same way.
+The share of template words aligned is the coverage, so notices with changed, missing or inserted words
+are still found.  Where templates claim the same deciding words, the one that fits best wins.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +23,17 @@ from pyspark.sql import functions as F
 from keyedflow.llm import words
 from keyedflow.llm.tables import read_table
 
-#: Notices by SPDX identifier; several may stand for one license.
+#: Notices by SPDX identifier; several may stand for one license.  Deciding words are in brackets.
 NOTICES: tuple[tuple[str, str], ...] = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("LicenseRef-all-rights-reserved", "All rights reserved"),
+    ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]"),
+    ("MIT", "Released under the [MIT License]"),
+    ("MIT", "Permission is [hereby granted], free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MIT", "Permission is hereby granted, free of charge, to any [person obtaining] a copy of this software and associated documentation files"),
+    ("GPL-3.0-only", "This work is licensed under the [GNU General Public License, version 3]"),
+    ("CC-BY-NC-4.0", "Licensed under [CC BY-NC 4.0]"),
+    ("BSD-3-Clause", "[Redistribution and] use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following [conditions are] met"),
+    ("LicenseRef-all-rights-reserved", "[All rights reserved]"),
 )
 
 
@@ -78,56 +83,139 @@ def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+@dataclass(frozen=True)
+class Template:
+    """Word hashes of a notice, and the ranges of its deciding words."""
+
+    license: str
+    words: list[int]
+    deciding: list[tuple[int, int]]
+
+    @property
+    def slack(self) -> int:
+        """Words by which a gap of the notice may be longer in a text."""
+        return len(self.words) // 4 + 1
+
+    def place(self, text: list[int], at: int) -> list[tuple[int, int]]:
+        """Aligned positions with the first deciding words at ``at``; none where deciding words are missing or parted."""
+        begin = self.deciding[0][0]
+        low = max(0, at - begin - self.slack)
+        before = align(text[low:at][::-1], self.words[:begin][::-1])
+        out = [(at - 1 - i, begin - 1 - j) for i, j in reversed(before)]
+        done, had = at, begin
+        for first, last in self.deciding:
+            size, reach = last - first, first - had + (self.slack if first > begin else 0)
+            here = next((k for k in range(done, done + reach + 1) if text[k : k + size] == self.words[first:last]), None)
+            if here is None:
+                return []
+            out += [(done + i, had + j) for i, j in align(text[done:here], self.words[had:first])]
+            out += zip(range(here, here + size), range(first, last), strict=True)
+            done, had = here + size, last
+        rest = len(self.words) - had
+        return out + [(done + i, had + j) for i, j in align(text[done : done + rest + self.slack if rest else done], self.words[had:])]
+
+
+@dataclass(frozen=True)
+class Match:
+    """Where a template stands in a text, by the block's words; ``core`` is what no other match may claim."""
+
+    license: str
+    size: int
+    aligned: int
+    span: tuple[int, int]
+    core: tuple[int, int]
+
+    @property
+    def fit(self) -> int:
+        """Three for each aligned word, less one for each word of template or text without a partner."""
+        return 5 * self.aligned - self.size - (self.span[1] - self.span[0] + 1)
+
+
+def _best(matches: list[Match]) -> list[Match]:
+    """The best of the matches that claim the same words, in order of place."""
+    kept: list[Match] = []
+    for match in sorted(matches, key=lambda m: (-m.fit, m.span, m.license)):
+        if all(match.core[1] < other.core[0] or match.core[0] > other.core[1] for other in kept):
+            kept.append(match)
+    return sorted(kept, key=lambda m: (m.span, m.license))
+
+
+def _hashes(texts: list[str]) -> list[np.ndarray]:
+    """Word hashes of each text."""
+    block = next(words.blocks(pa.array(texts, pa.string()), 1 << 62))
+    found = words.split_words(block, words.ALPHANUMERIC, lower=True)
+    return [found.hashes[a:b] for a, b in zip(found.first, found.last, strict=True)]
+
+
+def _template(name: str, notice: str) -> Template:
+    """A notice with its deciding words in brackets; without brackets all its words decide."""
+    parts = _hashes(re.split(r"[\[\]]", notice if "[" in notice else f"[{notice}]"))
+    ends = np.cumsum([len(part) for part in parts]).tolist()
+    deciding = [(ends[i - 1], ends[i]) for i in range(1, len(parts), 2)]
+    if any(b - a < 2 for a, b in deciding):
+        raise ValueError(f"fewer than two deciding words stand together: {notice}")
+    return Template(name, np.concatenate(parts).tolist(), deciding)
+
+
 class NoticeFinder:
     """Hashed templates, and the search for them in blocks of texts."""
 
     def __init__(self, notices: tuple[tuple[str, str], ...], coverage: float):
-        self.names = [name for name, _ in notices]
         self.coverage = coverage
-        block = next(words.blocks(pa.array([text for _, text in notices], pa.string()), 1 << 62))
-        found = words.split_words(block, words.ALPHANUMERIC, lower=True)
-        self.templates = [found.hashes[a:b].tolist() for a, b in zip(found.first, found.last, strict=True)]
-        self.known = np.unique(found.hashes)
+        self.by_head: dict[int, list[Template]] = {}
+        for name, notice in notices:
+            template = _template(name, notice)
+            begin = template.deciding[0][0]
+            head = int(words.grams(np.array(template.words[begin : begin + 2], np.uint64), 2)[0])
+            self.by_head.setdefault(head, []).append(template)
+        self.heads = np.array(sorted(self.by_head), np.uint64)
+
+    def _notices(self, found: words.Words) -> Iterator[tuple[int, Match]]:
+        """Every template that stands in a text, with the text's number."""
+        pairs = words.grams(found.hashes, 2)
+        for at in _members(pairs, self.heads).tolist():
+            owner = int(np.searchsorted(found.last, at, "right"))
+            first, last = int(found.first[owner]), int(found.last[owner])
+            for template in self.by_head[int(pairs[at])]:
+                reach = len(template.words) + template.slack * (len(template.deciding) + 1)
+                low = max(first, at - reach)
+                placed = template.place(found.hashes[low : min(last, at + reach)].tolist(), at - low)
+                if len(placed) < max(2, self.coverage * len(template.words)):
+                    continue
+                place = {j: low + i for i, j in placed}
+                core = place[template.deciding[0][0]], place[template.deciding[-1][1] - 1]
+                yield owner, Match(template.license, len(template.words), len(placed), (low + placed[0][0], low + placed[-1][0]), core)
 
     def find(self, block: words.Block) -> list[list[dict]]:
         """Per text its notices: license, coverage, and the code points from its first to its last word."""
         found = words.split_words(block, words.ALPHANUMERIC, lower=True)
         out: list[list[dict]] = [[] for _ in found.first]
-        at = np.minimum(np.searchsorted(self.known, found.hashes), len(self.known) - 1)
-        hits = np.flatnonzero(self.known[at] == found.hashes)
-        heads = None
-        for name, template in zip(self.names, self.templates, strict=True):
-            size = len(template)
-            reach = size + size // 4 + 1
-            need = max(2, int(np.ceil(self.coverage * size)))
-            mine = hits[np.isin(found.hashes[hits], np.array(template, np.uint64))]
-            if len(mine) < need:
-                continue
-            text = np.searchsorted(found.last, mine, "right")
-            dense = np.flatnonzero((mine[need - 1 :] - mine[: len(mine) - need + 1] < reach) & (text[need - 1 :] == text[: len(mine) - need + 1]))
-            done = -1
-            for k in dense.tolist():
-                start, owner = int(mine[k]), int(text[k])
-                if start <= done:
-                    continue
-                piece = found.hashes[start : min(start + reach, int(found.last[owner]))].tolist()
-                pairs = align(piece, template)
-                if len(pairs) < need or pairs[0][0] > 0:
-                    continue
-                if heads is None:
-                    heads = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
-                done = start + pairs[-1][0]
-                base = heads[block.text_starts[owner]]
-                span = int(heads[found.starts[start]] - base), int(heads[found.ends[done]] - base)
-                out[owner].append({"license": name, "coverage": len(pairs) / size, "start": span[0], "end": span[1]})
-        return [sorted(notices, key=lambda n: (n["start"], n["license"])) for notices in out]
+        matches: dict[int, list[Match]] = {}
+        for owner, match in self._notices(found):
+            matches.setdefault(owner, []).append(match)
+        if not matches:
+            return out
+        heads = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
+        for owner, some in matches.items():
+            base = heads[block.text_starts[owner]]
+            for match in _best(some):
+                start, end = int(heads[found.starts[match.span[0]]] - base), int(heads[found.ends[match.span[1]]] - base)
+                out[owner].append({"license": match.license, "coverage": match.aligned / match.size, "start": start, "end": end})
+        return out
+
+
+def _members(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Positions of the values that are among the sorted ``known``."""
+    if not len(known):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values)
 
 
 def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, coverage: float = 0.8, id_col: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: id and ``notices``, in order of place.
 
-    A notice counts when at least ``coverage`` of its words are aligned within
-    little more than its length.
+    A notice counts when its deciding words (in brackets; without brackets all) stand together and at
+    least ``coverage`` of its words are aligned within little more than its length.
     Words are compared without regard to case and punctuation.  Null and empty texts have none.
     """
 

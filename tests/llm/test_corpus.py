@@ -201,6 +201,22 @@ def test_license_notices(spark, empty):
     assert licenses.license_notices(empty).count() == 0
 
 
+def licenses_in(text: str, **options) -> list[str]:
+    finder = licenses.NoticeFinder(options.pop("notices", licenses.NOTICES), 0.8, **options)
+    return [n["license"] for n in finder.find(next(words.blocks(pa.array([text]))))[0]]
+
+
+def test_deciding_words_of_a_license_stand_together():
+    notices = (("GPL-3", "This work is licensed under the [GNU General Public License, version 3]"), ("NC", "Licensed under [CC BY-NC 4.0]"), ("MIT", "Released under the [MIT License]"))
+    for text in ("GNU Lesser General Public License, version 3", "GNU Affero General Public License, version 3", "GNU General Public License, version 2"):
+        assert licenses_in(f"This work is licensed under the {text}", notices=notices) == []
+    for text in ("Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Released under the BSD License"):
+        assert licenses_in(text, notices=notices) == []
+    assert "Apache-2.0" not in licenses_in("Licensed under the Mozilla Public License, Version 2.0")
+    longer = (*notices, ("GPL-3+", "This work is licensed under the [GNU General Public License, version 3 or later]"))
+    assert licenses_in("Work licensed under the GNU General Public License, version 3 or later, or released under the MIT License", notices=longer) == ["GPL-3+", "MIT"]
+
+
 def test_toxicity_and_quality_on_held_out_texts(docs):
     rng = random.Random(9)
     prose = [t for t in made_up_texts(6, 700) if t and len(t.split()) > 20]
