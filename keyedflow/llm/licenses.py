@@ -4,16 +4,19 @@ A template's deciding words, its license's name and version, must stand in the t
 unchanged.  Around them text and template are aligned: words that are unique on both sides are anchors,
 the longest increasing run of anchors is kept, and the gaps between them are aligned in the same way.
 The share of template words aligned is the coverage, so notices with changed, missing or inserted words
-are still found.  Where templates claim the same deciding words, the one that fits best wins.
+are still found.  Whole license texts are aligned in the same way, from any run of words they share with
+a text.  Where templates claim the same deciding words, the one that fits best wins.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +26,109 @@ from pyspark.sql import functions as F
 from keyedflow.llm import words
 from keyedflow.llm.tables import read_table
 
-#: Notices by SPDX identifier; several may stand for one license.  Deciding words are in brackets.
-NOTICES: tuple[tuple[str, str], ...] = (
-    ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]"),
-    ("MIT", "Released under the [MIT License]"),
+#: Wordings by which notices name a license, by SPDX identifier.
+_NAMES: dict[str, tuple[str, ...]] = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache License, Version 2", "Apache 2.0", "Apache 2", "Apache Software License 2.0"),
+    "MIT": ("MIT License", "MIT"),
+    "ISC": ("ISC License", "ISC"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "FreeBSD License", "two-clause BSD"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD", "three-clause BSD"),
+    "LicenseRef-BSD": ("BSD License", "BSD-style License", "BSD"),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "Mozilla Public License v1.1", "MPL 1.1"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0", "MPL 2.0", "MPL v2.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0", "Creative Commons Zero", "Creative Commons CC0"),
+    "LicenseRef-GPL": ("GNU General Public License", "GNU GPL", "GPL"),
+    "LicenseRef-LGPL": ("GNU Lesser General Public License", "GNU LGPL", "LGPL"),
+    "LicenseRef-AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL"),
+}
+_GNU = {"GPL": ("General", "1 2 3"), "LGPL": ("Lesser General", "2.1 3"), "AGPL": ("Affero General", "3")}
+_LATER = ("or later", "or any later version", "or (at your option) any later version", "or newer")
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Sentences and headers that bring their own words.
+_SENTENCES: tuple[tuple[str, str], ...] = (
     ("MIT", "Permission is [hereby granted], free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MIT", "Permission is hereby granted, free of charge, to any [person obtaining] a copy of this software and associated documentation files"),
-    ("GPL-3.0-only", "This work is licensed under the [GNU General Public License, version 3]"),
-    ("CC-BY-NC-4.0", "Licensed under [CC BY-NC 4.0]"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby [granted, provided that the above copyright notice and this] permission notice appear in all copies"),
     ("BSD-3-Clause", "[Redistribution and] use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following [conditions are] met"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
     ("LicenseRef-all-rights-reserved", "[All rights reserved]"),
 )
 
 
+def _under(name: str) -> Iterator[str]:
+    """Notices that put a work under the license of this name."""
+    if name.isalnum():  # a name such as MIT may mean something else than a license
+        yield from (f"[{verb} under {the}{name}]" for verb in ("licensed", "released", "distributed", "available") for the in ("", "the "))
+        yield f"[under the terms of the {name}]"
+        return
+    yield from (f"{verb} under the [{name}]" for verb in ("Licensed", "Released", "Distributed", "This work is licensed"))
+    yield f"Licensed under [{name}]"
+    yield f"[under {name}]"
+    yield f"[under the {name}]"
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    """Notices of the GNU licenses: of one version only, or of that and later ones."""
+    for short, (kind, versions) in _GNU.items():
+        long = f"GNU {kind} Public License"
+        for version in versions.split():
+            spdx = f"{short}-{version if '.' in version else version + '.0'}"
+            numbers = {version, spdx.split("-")[1]}
+            names = [f"{name}{join}{n}" for name in (long, f"GNU {short}", short) for join in (" version ", " v", " ") for n in numbers]
+            names += [f"{short}v{n}" for n in numbers] + [f"version {n} of the {long}" for n in numbers]
+            for name in names:
+                yield from ((f"{spdx}-only", notice) for notice in _under(name))
+                yield from ((f"{spdx}-or-later", notice) for later in _LATER for notice in _under(f"{name} {later}"))
+            header = f"under the terms of the [{long}] as published by the Free Software Foundation"
+            yield f"{spdx}-only", f"{header}; [version {version}] of the License"
+            yield f"{spdx}-or-later", f"{header}; either [version {version} of the License, or] (at your option) [any later version]"
+            yield f"{spdx}-only", f"[{long} Version {version}]"
+            yield from ((f"{spdx}-{which}", f"[SPDX-License-Identifier: {spdx}{end}]") for which, end in (("only", ""), ("only", "-only"), ("or-later", "-or-later")))
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for code, name in _CREATIVE_COMMONS.items():
+        for version in ("2.0", "2.5", "3.0", "4.0"):
+            spdx = f"CC-{code}-{version}"
+            yield spdx, f"Licensed under [CC {code} {version}]"
+            yield spdx, f"[CC {code} {version}]"
+            yield spdx, f"[creativecommons.org/licenses/{code}/{version}]"
+            yield spdx, f"Licensed under a [Creative Commons {name} {version}]"
+            yield spdx, f"[Creative Commons {name} {version}]"
+
+
+#: Notices by SPDX identifier; several may stand for one license.  Deciding words are in brackets.
+NOTICES: tuple[tuple[str, str], ...] = (
+    *_SENTENCES,
+    *((spdx, notice) for spdx, names in _NAMES.items() for name in names for notice in _under(name)),
+    *((spdx, f"[SPDX-License-Identifier: {spdx}]") for spdx in _NAMES if not spdx.startswith("LicenseRef")),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
+)
+
+#: Words without which a text is another license of the same family.
+_TEXT_MARKS = {
+    "CC-BY-4.0": "Attribution 4.0 International",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International",
+    "ISC": "the above copyright notice and this permission notice appear",
+}
+#: Whole texts are looked for where so many of their words stand in a row.
+_RUN = 5
+
+
+def license_texts() -> tuple[tuple[str, str], ...]:
+    """Whole license texts by SPDX identifier."""
+    return tuple((path.stem, path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")))
+
+
 def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     """Aligned positions ``(in text, in template)``, both increasing."""
     out: list[tuple[int, int]] = []
@@ -142,14 +234,22 @@ def _best(matches: list[Match]) -> list[Match]:
 
 def _hashes(texts: list[str]) -> list[np.ndarray]:
     """Word hashes of each text."""
+    if not texts:
+        return []
     block = next(words.blocks(pa.array(texts, pa.string()), 1 << 62))
     found = words.split_words(block, words.ALPHANUMERIC, lower=True)
     return [found.hashes[a:b] for a, b in zip(found.first, found.last, strict=True)]
 
 
-def _template(name: str, notice: str) -> Template:
-    """A notice with its deciding words in brackets; without brackets all its words decide."""
-    parts = _hashes(re.split(r"[\[\]]", notice if "[" in notice else f"[{notice}]"))
+def _templates(notices: tuple[tuple[str, str], ...]) -> list[Template]:
+    """Notices with their deciding words in brackets; without brackets all words of a notice decide."""
+    split = [re.split(r"[\[\]]", notice if "[" in notice else f"[{notice}]") for _, notice in notices]
+    hashed = iter(_hashes([part for parts in split for part in parts]))
+    return [_template(name, notice, [next(hashed) for _ in parts]) for (name, notice), parts in zip(notices, split, strict=True)]
+
+
+def _template(name: str, notice: str, parts: list[np.ndarray]) -> Template:
+    """A template of hashed parts, every second of which decides."""
     ends = np.cumsum([len(part) for part in parts]).tolist()
     deciding = [(ends[i - 1], ends[i]) for i in range(1, len(parts), 2)]
     if any(b - a < 2 for a, b in deciding):
@@ -160,15 +260,18 @@ def _template(name: str, notice: str) -> Template:
 class NoticeFinder:
     """Hashed templates, and the search for them in blocks of texts."""
 
-    def __init__(self, notices: tuple[tuple[str, str], ...], coverage: float):
-        self.coverage = coverage
-        self.by_head: dict[int, list[Template]] = {}
-        for name, notice in notices:
-            template = _template(name, notice)
-            begin = template.deciding[0][0]
-            head = int(words.grams(np.array(template.words[begin : begin + 2], np.uint64), 2)[0])
-            self.by_head.setdefault(head, []).append(template)
-        self.heads = np.array(sorted(self.by_head), np.uint64)
+    def __init__(self, notices: tuple[tuple[str, str], ...], coverage: float, texts: tuple[tuple[str, str], ...] = (), text_coverage: float = 0.5):
+        self.coverage, self.text_coverage = coverage, text_coverage
+        self.texts = [(name, found, _hashes([_TEXT_MARKS.get(name, "")])[0].tolist()) for (name, _), found in zip(texts, _hashes([t for _, t in texts]), strict=True)]
+        self.runs = [np.unique(words.grams(found, _RUN), return_index=True) for _, found, _ in self.texts]
+        self.known_runs = np.unique(np.concatenate([np.zeros(0, np.uint64), *(runs for runs, _ in self.runs)]))
+        self.by_phrase: dict[tuple[int, ...], list[Template]] = {}
+        self.lengths: dict[int, set[int]] = {}
+        for template in _templates(notices):
+            phrase = tuple(template.words[slice(*template.deciding[0])])
+            self.by_phrase.setdefault(phrase, []).append(template)
+            self.lengths.setdefault(int(words.grams(np.array(phrase[:2], np.uint64), 2)[0]), set()).add(len(phrase))
+        self.heads = np.array(sorted(self.lengths), np.uint64)
 
     def _notices(self, found: words.Words) -> Iterator[tuple[int, Match]]:
         """Every template that stands in a text, with the text's number."""
@@ -176,7 +279,9 @@ class NoticeFinder:
         for at in _members(pairs, self.heads).tolist():
             owner = int(np.searchsorted(found.last, at, "right"))
             first, last = int(found.first[owner]), int(found.last[owner])
-            for template in self.by_head[int(pairs[at])]:
+            here = found.hashes[at : min(last, at + max(self.lengths[int(pairs[at])]))].tolist()
+            phrases = {tuple(here[:length]) for length in self.lengths[int(pairs[at])]}
+            for template in itertools.chain.from_iterable(self.by_phrase.get(phrase, ()) for phrase in phrases):
                 reach = len(template.words) + template.slack * (len(template.deciding) + 1)
                 low = max(first, at - reach)
                 placed = template.place(found.hashes[low : min(last, at + reach)].tolist(), at - low)
@@ -186,12 +291,34 @@ class NoticeFinder:
                 core = place[template.deciding[0][0]], place[template.deciding[-1][1] - 1]
                 yield owner, Match(template.license, len(template.words), len(placed), (low + placed[0][0], low + placed[-1][0]), core)
 
+    def _whole(self, found: words.Words) -> Iterator[tuple[int, Match]]:
+        """Every license text of which enough stands in a text, with the text's number."""
+        values = words.grams(found.hashes, _RUN)
+        hits = _members(values, self.known_runs)
+        for (name, template, mark), (runs, places) in zip(self.texts, self.runs, strict=True) if len(hits) else ():
+            mine = hits[_members(values[hits], runs)]
+            owner = np.searchsorted(found.last, mine, "right")
+            begins = mine - places[np.searchsorted(runs, values[mine])]
+            order = np.lexsort((begins, owner))
+            owner, begins, size = owner[order], begins[order], len(template)
+            apart = np.flatnonzero((np.diff(owner) != 0) | (np.diff(begins) > size // 4)) + 1
+            for a, b in zip([0, *apart], [*apart, len(begins)], strict=True) if len(begins) else ():
+                text = int(owner[a])
+                low, high = max(int(found.first[text]), int(begins[a])), min(int(found.last[text]), int(begins[b - 1]) + size)
+                piece = found.hashes[low:high].tolist()
+                if len(piece) < self.text_coverage * size or not any(piece[k : k + len(mark)] == mark for k in range(len(piece))):
+                    continue
+                pairs = align(piece, template.tolist())
+                if len(pairs) >= self.text_coverage * size:
+                    span = low + pairs[0][0], low + pairs[-1][0]
+                    yield text, Match(name, size, len(pairs), span, span)
+
     def find(self, block: words.Block) -> list[list[dict]]:
         """Per text its notices: license, coverage, and the code points from its first to its last word."""
         found = words.split_words(block, words.ALPHANUMERIC, lower=True)
         out: list[list[dict]] = [[] for _ in found.first]
         matches: dict[int, list[Match]] = {}
-        for owner, match in self._notices(found):
+        for owner, match in itertools.chain(self._notices(found), self._whole(found)):
             matches.setdefault(owner, []).append(match)
         if not matches:
             return out
@@ -200,7 +327,10 @@ class NoticeFinder:
             base = heads[block.text_starts[owner]]
             for match in _best(some):
                 start, end = int(heads[found.starts[match.span[0]]] - base), int(heads[found.ends[match.span[1]]] - base)
-                out[owner].append({"license": match.license, "coverage": match.aligned / match.size, "start": start, "end": end})
+                name, after = match.license, int(found.ends[match.span[1]])
+                if name.endswith("-only") and after < block.text_ends[owner] and block.data[after] == ord("+"):
+                    name = name.replace("-only", "-or-later")
+                out[owner].append({"license": name, "coverage": match.aligned / match.size, "start": start, "end": end})
         return out
 
 
@@ -211,20 +341,29 @@ def _members(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.flatnonzero(known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values)
 
 
-def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, coverage: float = 0.8, id_col: str = "doc_id") -> DataFrame:
+def license_notices(
+    docs: DataFrame,
+    notices: tuple[tuple[str, str], ...] = NOTICES,
+    coverage: float = 0.8,
+    id_col: str = "doc_id",
+    texts: tuple[tuple[str, str], ...] | None = None,
+    text_coverage: float = 0.5,
+) -> DataFrame:
     """Per row of ``docs``: id and ``notices``, in order of place.
 
     A notice counts when its deciding words (in brackets; without brackets all) stand together and at
     least ``coverage`` of its words are aligned within little more than its length.
+    A whole license text (``texts``, by default :func:`license_texts`) counts from ``text_coverage`` of its
+    words on, and ``coverage`` in the result tells how much of it is there.
     Words are compared without regard to case and punctuation.  Null and empty texts have none.
     """
+    finder = docs.sparkSession.sparkContext.broadcast(NoticeFinder(notices, coverage, license_texts() if texts is None else texts, text_coverage))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = NoticeFinder(notices, coverage)
         kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             for block in words.blocks(words.text_column(batch)):
-                found = finder.find(block)
+                found = finder.value.find(block)
                 yield pa.record_batch({"id": words.text_column(batch, "id").slice(block.first, len(found)), "notices": pa.array(found, kind)})
 
     slim = docs.select(F.col(id_col).alias("id"), F.col("text").cast("string").alias("text"))

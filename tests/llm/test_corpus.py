@@ -217,6 +217,31 @@ def test_deciding_words_of_a_license_stand_together():
     assert licenses_in("Work licensed under the GNU General Public License, version 3 or later, or released under the MIT License", notices=longer) == ["GPL-3+", "MIT"]
 
 
+def test_common_licenses_and_whole_texts():
+    expected = {
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0-only",
+        "under the GNU Lesser General Public License version 2.1 or later": "LGPL-2.1-or-later",
+        "Licensed under the GNU Affero General Public License, version 3": "AGPL-3.0-only",
+        "licensed under GPLv2+": "GPL-2.0-or-later",
+        "Licensed under the Mozilla Public License, Version 2.0": "MPL-2.0",
+        "Released under the 2-clause BSD license": "BSD-2-Clause",
+        "Released under the BSD License": "LicenseRef-BSD",
+        "Released under the ISC License": "ISC",
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+    }
+    assert {text: licenses_in(text) for text in expected} == {text: [name] for text, name in expected.items()}
+    assert licenses_in("Under the bridge, under MIT supervision, a license was granted.") == []
+    texts = licenses.license_texts()
+    finder = licenses.NoticeFinder(licenses.NOTICES, 0.8, texts)
+    for name, text in texts:
+        some = text.split()
+        for share in (1, 0.7):
+            block = next(words.blocks(pa.array(["Before it. " + " ".join(some[: int(share * len(some))])])))
+            found = finder.find(block)[0]
+            assert [n["license"] for n in found] == [name] and abs(found[0]["coverage"] - share) < 0.05
+
+
 def test_toxicity_and_quality_on_held_out_texts(docs):
     rng = random.Random(9)
     prose = [t for t in made_up_texts(6, 700) if t and len(t.split()) > 20]
