@@ -16,7 +16,6 @@ from keyedflow.llm.tables import read_table
 
 _SPACE = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
-_POSITION = (1 << 24) - 1
 
 #: Rules in the order of their bits, each true for a document that fails it.
 RULES: dict[str, str] = {
@@ -53,28 +52,27 @@ def _removed(text: Column, characters: str) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Words inside three-word windows that occur twice or more, the first occurrence included.
 
-    Windows are sorted by 40 bits of their hash, then position; neighbours with equal bits are
+    Windows are sorted by their 64-bit hash, then position; neighbours with equal hashes are
     compared by their words.
     """
     hashed = F.transform(
         F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(F.lit(~_POSITION)).bitwiseOR(i.cast("long")),
+        lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")),
     )
-    return F.when(F.size(words) >= 3, F.sort_array(hashed)).otherwise(F.array().cast("array<bigint>"))
+    return F.when(F.size(words) >= 3, F.sort_array(hashed)).otherwise(F.array().cast("array<struct<hash: bigint, at: int>>"))
 
 
 def _is_repeat(sorted_windows: Column, words: Column) -> Column:
     """Positions, in order, of the windows that have an equal neighbour."""
 
     def same(one: Column, other: Column) -> Column:
-        a, b = (x.bitwiseAND(F.lit(_POSITION)).cast("int") for x in (one, other))
-        equal = F.shiftright(one, 24) == F.shiftright(other, 24)
+        equal = one["hash"] == other["hash"]
         for step in range(3):
-            equal = equal & (F.get(words, a + step) == F.get(words, b + step))
+            equal = equal & (F.get(words, one["at"] + step) == F.get(words, other["at"] + step))
         return F.coalesce(equal, F.lit(False))
 
     kept = F.filter(sorted_windows, lambda x, i: same(x, F.get(sorted_windows, i + 1)) | same(x, F.get(sorted_windows, i - 1)))
-    return F.sort_array(F.transform(kept, lambda x: x.bitwiseAND(F.lit(_POSITION)).cast("int")))
+    return F.sort_array(F.transform(kept, lambda x: x["at"]))
 
 
 def _covered_words(starts: Column) -> Column:

@@ -193,6 +193,12 @@ def test_rule_ledger(docs, empty):
     assert rules.rule_ledger(empty).count() == 0
 
 
+def test_repeats_count_despite_alike_hashes(spark):
+    # Hashes of the windows that begin with these two words are equal in 40 bits.
+    text = "w3370713 b c x w3610234 b c y w3370713 b c"
+    assert rules.rule_ledger(spark.createDataFrame([(1, text)], "doc_id int, text string")).first().n_repeat_words == 6
+
+
 def test_license_notices(spark, empty):
     rows = [(1, "é Released under the new MIT License. More."), (2, "all rights are not reserved for the people"), (3, None), (4, "Licensed under\nthe Apache License, Version 2.0")]
     found = {r.doc_id: [(n.license, n.start) for n in r.notices] for r in licenses.license_notices(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
