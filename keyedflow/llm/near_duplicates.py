@@ -307,6 +307,15 @@ def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each component; rows that share an id stay together."""
-    found = near_duplicates(docs).where("component_id != doc_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_copy"], "left_anti")
+    """One row, that with the smallest id, of each component; a null id comes after all others.
+
+    A row is known by its id and a hash of all its columns, so rows may share an id or have none.  Of
+    rows that are equal throughout one is kept.  Texts without words are no copies of each other.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("row"))
+    keyed = docs.withColumn("_row", key)
+    found = near_duplicates(keyed, id_col="_row").where("n_shingles > 0").groupBy("_row")
+    found = found.agg(F.min("component_id").alias("first"), F.count("*").alias("rows")).where("first != _row OR rows > 1")
+    found = written(found.select("_row", F.expr("first = _row").alias("kept")), "copies")
+    once = keyed.join(found.where("kept").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return keyed.join(found.select("_row"), "_row", "left_anti").unionByName(once).select(*docs.columns)

@@ -107,6 +107,15 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_component_is_kept(spark):
+    same, near, other = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    near = same + " end"
+    rows = [(2, same), (2, same), (None, same), (3, near), (3, other), (4, None), (4, None), (None, "alone"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(2, same), (3, other), (4, None), (4, None), (None, "alone")], key=str)
+
+
 def test_count_tree_loses_no_pair():
     rng = np.random.default_rng(3)
     points = rng.poisson(2, (120, 16))
