@@ -1,7 +1,7 @@
 """Replication lag while writes and sightings are still arriving.
 
 Both logs are streams.  Each micro-batch files its rows in a :class:`~keyedflow.streaming.timelog.TimeLog`,
-finds the first sighting of every write it touched anew and upserts it into a keyed table.  A row counts
+finds the first sighting of every write that its rows count for anew and upserts it into a keyed table.  A row counts
 however late it arrives: a late sighting corrects a lag and withdraws an alert.  Only rows within
 ``max_lag`` of the batch's own times are read back.
 """
@@ -65,7 +65,10 @@ def track_first_seen(
         try:
             log.add(batch)
             touched = log.near(spark, batch, reach).join(batch.select("run_id", "id").distinct(), ["run_id", "id"], "left_semi")
-            upsert(_first_seen(touched, max_lag_ns), table, write_name("lag", batch, batch_id))
+            # Sightings of other writes read back may lie in periods that were not read.
+            new = batch.select(F.col("run_id").alias("_run"), F.col("id").alias("_id"), F.col("at_ns").alias("_at"))
+            counts = F.expr(f"run_id = _run AND id = _id AND _at BETWEEN write_ns AND write_ns + {max_lag_ns}")
+            upsert(_first_seen(touched, max_lag_ns).join(new, counts, "left_semi"), table, write_name("lag", batch, batch_id))
         finally:
             batch.unpersist()
 
