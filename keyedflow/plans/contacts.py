@@ -9,7 +9,7 @@ address, a zero phone number) do not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.history import (
@@ -197,6 +197,56 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return comps.select(KEY, F.col("component").alias("cluster_id"), F.col("size").alias("cluster_size"))
 
 
+def contact_identity_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per identity cluster its documents and the shared values that link them, the most specific first.
+
+    A value ranks by how many values of its cluster fewer documents carry.  The ranks come from a count of values
+    per number of documents, so no task ever sorts a whole cluster."""
+    values = contact_values(contact_fields(read_contact_docs(spark, data_dir))).distinct()
+    carried = values.join(contact_identity_clusters(spark, data_dir).select(KEY, "cluster_id"), KEY)
+    counted = carried.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("doc_count"), F.min("cluster_id").alias("cluster_id"))
+    counted = counted.where("doc_count > 1")
+    rarer = Window.partitionBy("cluster_id").orderBy("doc_count").rowsBetween(Window.unboundedPreceding, -1)
+    alike = counted.groupBy("cluster_id", "doc_count").agg(F.count(F.lit(1)).alias("values"))
+    ranks = alike.withColumn("specificity_rank", F.coalesce(F.sum("values").over(rarer), F.lit(0)) + 1).drop("values")
+    ranked = counted.join(ranks, ["cluster_id", "doc_count"])
+    return carried.drop("cluster_id").join(ranked, ["kind", "value"]).select("cluster_id", KEY, "kind", "value", "doc_count", "specificity_rank")
+
+
+def golden_records(docs: DataFrame, most_docs: int = 5) -> DataFrame:
+    """One record per identity among contact document versions: its best name, and all addresses and numbers.
+
+    Documents that share an address or number are one identity, transitively.  A value that more than ``most_docs``
+    documents carry is a placeholder: it links nothing and is left out.  The name is that of the newest
+    document that has one."""
+    current = current_docs(docs, ["full_name", *[s.column for s in routed_specs(docs, CONTACT_SPECS)]])
+    values = contact_values(search_fields(current, KEY)).distinct()
+    counts = values.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("docs"))
+    # Few values are placeholders, but they have many rows: leaving them out first keeps these rows where they are.
+    own = values.join(counts.where(F.col("docs") > most_docs), ["kind", "value"], "left_anti")
+    links = own.select(KEY, F.concat_ws("|", "kind", "value").alias("value"))
+    identities = connected_components(current.select(KEY), links, node=KEY, value="value").select(KEY, F.col("component").alias("identity_id"))
+
+    named = F.when(F.col("full_name").isNotNull(), F.struct((-F.unix_micros(VERSION)).alias("age"), KEY, "full_name"))
+    people = current.select(KEY, VERSION, "full_name").join(identities, KEY).groupBy("identity_id").agg(
+        F.count(F.lit(1)).alias("doc_count"), F.min(named)["full_name"].alias("full_name"), F.max(VERSION).alias(VERSION)
+    )
+
+    def all_of(kind: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("value"))))
+
+    reached = own.join(identities, KEY).groupBy("identity_id").agg(all_of("email").alias("emails"), all_of("phone").alias("phones"))
+    none = F.array().cast("array<string>")
+    return people.join(reached, "identity_id", "left").select(
+        "identity_id", "doc_count", "full_name", F.coalesce("emails", none).alias("emails"), F.coalesce("phones", none).alias("phones"), VERSION
+    )
+
+
+def contact_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate contact documents merged into one record per identity."""
+    return golden_records(read_contact_docs(spark, data_dir))
+
+
 def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses and documents per e-mail domain (the lower-cased text after the last @)."""
     emails = email_values(contact_fields(read_contact_docs(spark, data_dir), ("email_hist",)))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from keyedflow.functions.timeutil import MICROS_PER_MINUTE, elapsed_ms, floor_div, floor_timestamp, nanos_to_timestamp
 from keyedflow.operators import lag as L
+from keyedflow.operators.incidents import incidents
 from keyedflow.operators.lookup import lookup_many
 from keyedflow.operators.sequence import neighbour, value_runs_missing
 from keyedflow.operators.stats import approx_percentiles, nearest_rank_percentiles, power_of_two_bucket, top_k_per_group
@@ -301,3 +302,22 @@ def probe_reader_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("seen_ns").alias("first_seen_ns"),
         F.max("seen_ns").alias("last_seen_ns"),
     )
+
+
+def replication_incidents(
+    spark: SparkSession, data_dir: str, slow_ns: int = 1_000_000_000, gap_ns: int = 10_000_000_000, bucket_ns: int = 60 * NANOS_PER_MINUTE
+) -> DataFrame:
+    """Slow and missing replications of each write site grouped into incidents, for post-mortems.
+
+    A write is slow if its first sighting comes over ``slow_ns`` after it or never.  Slow writes of a site
+    at most ``gap_ns`` apart are one incident, with its span, size, worst lag and all writes in the span."""
+    writes = L.write_lags(read_writes(spark, data_dir), read_sightings(spark, data_dir))
+    slow = F.col("first_seen_ns").isNull() | (F.col("first_seen_ns") - F.col("write_ns") > slow_ns)
+    found = incidents(
+        writes, "site_id", "write_ns", slow, gap_ns,
+        {"never_seen": F.col("first_seen_ns").isNull().cast("long"), "runs": F.array("run_id"), "worst": F.struct("lag_ms")}, bucket_ns,
+    )
+    return found.select(
+        "site_id", F.col("first_at").alias("start_ns"), F.col("last_at").alias("end_ns"), F.col("events").alias("slow_writes"), "never_seen",
+        F.size("runs").cast("long").alias("runs"), F.col("rows").alias("writes"), F.col("worst.lag_ms").alias("worst_lag_ms"),
+    )

@@ -157,3 +157,24 @@ def reading_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         same = same & F.col(v).eqNullSafe(F.col(f"prev_{v}"))
     changed = with_prev.where(~F.col("prev_exists") | ~same)
     return changed.select(*KEY_COLUMNS, "file_path", "line_no", "modified_at", *values, *[f"prev_{v}" for v in values])
+
+
+def reading_restatement_report(spark: SparkSession, data_dir: str, days: int = 2) -> DataFrame:
+    """How far each day's readings moved after they were published, ``days`` after the day itself.
+
+    The published row of a key is its last line among the files that had landed by then, the current one its last
+    line of all.  Both come from one aggregation, so every file is parsed once."""
+    lines = keyed_lines(parse_readings(read_reading_files(spark, data_dir).select("file_path", "modified_at", "body")))
+    values = [c for c in READING_COLUMNS if c not in KEY_COLUMNS]
+    version = F.struct(*FILE_ORDER, F.struct(*values).alias("row"))
+    in_time = utc_date("modified_at") <= F.date_add("entry_date", days)
+    keys = lines.groupBy(*KEY_COLUMNS).agg(F.max(version).alias("now"), F.max(F.when(in_time, version)).alias("then"))
+    published = F.col("then").isNotNull()
+    restated = published & (F.col("then.row") != F.col("now.row"))
+    return keys.groupBy("entry_date").agg(
+        F.count_if(published).alias("published_lines"),
+        F.count_if(~published).alias("added_lines"),
+        F.count_if(restated).alias("restated_lines"),
+        F.sum(F.col("then.row.value1").cast("long")).alias("published_value1_sum"),
+        F.sum(F.col("now.row.value1").cast("long")).alias("current_value1_sum"),
+    )

@@ -9,6 +9,8 @@ live source.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyedflow.functions.messages import ENVELOPE_SCHEMA, PERSON_TOPIC
@@ -50,6 +52,18 @@ def person_table_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: From when the topic is replayed unless told otherwise.
+REPLAY_SINCE = datetime(2026, 2, 15, tzinfo=UTC)
+
+
+def person_topic_replay(spark: SparkSession, data_dir: str, since: datetime = REPLAY_SINCE, fmt: str = "orc") -> DataFrame:
+    """The person table rebuilt in a new store of format ``fmt`` by replaying the topic from ``since`` on."""
+    root = new_work_dir(spark, "person_topic_replay")
+    table = S.person_table(f"{root}/store", fmt)
+    S.run(S.ingest_person_topic(spark, data_dir, table, f"{root}/checkpoint", f"{root}/rejects", glob=TOPIC_FILE, since=since))
+    return read_table(spark, table).select("firstname", "lastname", "birthdate")
+
+
 def topic_envelope_read(spark: SparkSession, data_dir: str, topic: str = PERSON_TOPIC) -> DataFrame:
     """Every record of ``topic`` as the subscription delivers it, envelope unchanged."""
     root = new_work_dir(spark, "topic_envelope_read")

@@ -1,4 +1,4 @@
-"""Keyed tables on plain Parquet folders: create-if-absent, upsert and last-write-wins reads.
+"""Keyed tables, on plain folders or in a store behind a connector: create-if-absent, upsert and last-write-wins reads.
 
 A keyed table is a folder with one sub-folder per write, ``write=<id>/attempt=<n>``.  An upsert
 reduces its rows to one per key and writes them as a new attempt of its write; nothing is ever
@@ -10,15 +10,20 @@ older version never replaces a newer one, and the result does not depend on batc
 A table without ordering columns keeps the row of the latest write.  ``compact`` folds all
 writes into one when the write count grows.
 
-No storage engine is involved: the folder is ordinary Parquet that any Spark job can read, and
-key filters reach the Parquet scan of every write.
+No storage engine is involved: the folder holds ordinary files (Parquet unless ``fmt`` names another
+format) that any Spark job can read, and key filters reach the scan of every write.
+
+A table without a ``path`` lives in an external store that a Spark connector reaches by ``fmt`` and
+``options`` and that replaces rows by key, as wide-column and document stores do.  An upsert reads the versions
+that the store has of its keys and sends only newer rows, so neither a late batch nor a replayed one
+can bring back an older version.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +49,22 @@ def attempt_path(base: str, name: str, value: str, attempt: int) -> str:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A keyed table: its folder, schema, key columns and ordering columns."""
+    """A keyed table: its folder, schema, key columns and ordering columns, and the format and options to reach it.
+
+    With an empty ``path`` the options alone tell a connector where the table is; such a table must exist
+    and needs ordering columns.
+    """
 
     path: str
     schema: T.StructType
     keys: tuple[str, ...]
     order_by: tuple[str, ...] = ()
+    fmt: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if not self.path and not self.order_by:
+            raise ValueError("a table in an external store needs ordering columns")
 
     def write_path(self, write_id: str, attempt: int) -> str:
         return attempt_path(self.path, WRITE, write_id, attempt)
@@ -69,8 +84,30 @@ def _stored_schema(table: KeyedTable) -> T.StructType:
 def ensure_table(spark: SparkSession, table: KeyedTable) -> None:
     """Create the table, and its parent folders, when absent; an existing table is left
     alone (its rows included)."""
-    empty = spark.createDataFrame([], _stored_schema(table))
-    empty.coalesce(1).write.mode("ignore").parquet(table.write_path(INIT_WRITE, 0))
+    if table.path:
+        empty = spark.createDataFrame([], _stored_schema(table)).coalesce(1)
+        empty.write.format(table.fmt).options(**table.options).mode("ignore").save(table.write_path(INIT_WRITE, 0))
+
+
+def _save(reduced: DataFrame, table: KeyedTable, write_id: str, seq: int, attempt: int) -> None:
+    """Store one row per key, as a new attempt of its write or as rows that the store replaces by key."""
+    if table.path:
+        writer = reduced.withColumn(SEQ, F.lit(seq).cast("long")).write.format(table.fmt).options(**table.options)
+        writer.mode("errorifexists").save(table.write_path(write_id, attempt))
+        return
+    version = F.struct(*table.order_by)
+    stored = _load(reduced.sparkSession, table).join(reduced.select(*table.keys), list(table.keys), "left_semi")
+    stored = stored.groupBy(*table.keys).agg(F.max(version).alias("__stored"))
+    newer = reduced.join(stored, list(table.keys), "left").where(F.col("__stored").isNull() | (version > F.col("__stored")))
+    newer.select(*reduced.columns).write.format(table.fmt).options(**table.options).mode("append").save()
+
+
+def _load(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """All that is stored of a table; for a folder with the write and attempt of each row."""
+    reader = spark.read.format(table.fmt).options(**table.options)
+    if not table.path:
+        return reader.load().select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields])
+    return reader.schema(_stored_schema(table).add(WRITE, T.StringType()).add(ATTEMPT, T.LongType())).load(table.path)
 
 
 def null_key(table: KeyedTable):
@@ -104,9 +141,8 @@ def upsert(
         # before anything is committed; no separate pass over the input.
         marker = f"{NULL_KEY_MARKER} in write {write_id} to {table.path}"
         good = rows.where(F.when(null_key(table), F.raise_error(F.lit(marker))).isNull())
-        reduced = latest_by_key(good, table.keys, table.order_by).withColumn(SEQ, F.lit(seq).cast("long"))
         try:
-            reduced.write.mode("errorifexists").parquet(table.write_path(write_id, attempt))
+            _save(latest_by_key(good, table.keys, table.order_by), table, write_id, seq, attempt)
         except Exception as err:
             if NULL_KEY_MARKER in str(err):
                 raise NullKeyError(marker) from err
@@ -116,8 +152,7 @@ def upsert(
     # input (a streaming micro-batch) persist it first.
     rows.where(null_key(table)).write.mode("errorifexists").parquet(attempt_path(reject_path, WRITE, write_id, attempt))
     good = rows.where(~null_key(table))
-    reduced = latest_by_key(good, table.keys, table.order_by).withColumn(SEQ, F.lit(seq).cast("long"))
-    reduced.write.mode("errorifexists").parquet(table.write_path(write_id, attempt))
+    _save(latest_by_key(good, table.keys, table.order_by), table, write_id, seq, attempt)
 
 
 def read_table(
@@ -128,7 +163,7 @@ def read_table(
     ``exclude_write`` leaves one write out (pruned by folder, its files are not read);
     ``only_keys`` (a DataFrame of key columns) restricts the rows before the reduction, so
     only the versions of those keys are shuffled."""
-    stored = spark.read.schema(_stored_schema(table).add(WRITE, T.StringType()).add(ATTEMPT, T.LongType())).parquet(table.path)
+    stored = _load(spark, table)
     if exclude_write is not None:
         stored = stored.where(F.col(WRITE) != F.lit(exclude_write))
     if only_keys is not None:
@@ -143,7 +178,7 @@ def read_table(
 
 def compact(spark: SparkSession, table: KeyedTable, new_path: str) -> KeyedTable:
     """Fold every write of ``table`` into a single write of a new table at ``new_path``."""
-    target = KeyedTable(new_path, table.schema, table.keys, table.order_by)
+    target = replace(table, path=new_path)
     ensure_table(spark, target)
     upsert(read_table(spark, table), target, "compacted", seq=0)
     return target

@@ -12,6 +12,8 @@ track of which files it has read in the query checkpoint, as the Kafka source do
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,36 @@ def read_topic(
     return df.where(F.col("topic") == F.lit(topic)) if topic else df
 
 
+def read_topic_since(
+    spark: SparkSession,
+    source: str,
+    topic: str,
+    since: datetime,
+    positions: str,
+    *,
+    fmt: str = "parquet",
+    glob: str | None = None,
+    **options: str,
+) -> DataFrame:
+    """Stream ``topic`` from a point in time on, as for rebuilding a table after an outage.
+
+    In each partition the stream begins at the smallest offset of any record created at or after
+    ``since``, and takes all records from there on, older ones included.  A partition without such a
+    record gives only what arrives after the start.  Offline these offsets are found once and kept in the folder
+    ``positions``, so a restarted stream begins where the first one did; Kafka keeps them in the checkpoint."""
+    if fmt == "kafka":
+        start = {"startingTimestamp": str(int(since.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+        return read_topic(spark, source, topic, fmt=fmt, **(start | options))
+    everything = read_topic(spark, source, topic, stream=False, glob=glob)
+    first = F.min(F.when(F.col("timestamp") >= F.lit(since), F.col("offset")))
+    starts = everything.groupBy("partition").agg(F.coalesce(first, F.max("offset") + 1).alias("first_offset"))
+    starts.coalesce(1).write.mode("ignore").parquet(positions)
+    starts = spark.read.schema("partition int, first_offset long").parquet(positions).withColumnRenamed("partition", "of")
+    records = read_topic(spark, source, topic, glob=glob, **options)
+    placed = records.join(F.broadcast(starts), records["partition"] == starts["of"], "left")  # one row per partition
+    return placed.where("first_offset IS NULL OR offset >= first_offset").select(*records.columns)
+
+
 def envelope(
     df: DataFrame, topic: str | Column, timestamp: Column | None = None, *, first_offset: int = 0, partitions: int = 8
 ) -> DataFrame:
