@@ -2,9 +2,10 @@
 
 Documents with equal shingle sets are one node.  Two sets that overlap enough share one of their
 rarest shingles, so nodes meet under these, and only there.  Where they meet, their shingle counts per
-hash group are points of an R-tree, whose bound leaves out pairs that cannot overlap enough.  The others
-are tried on finer groups and then verified on the full sets.  Pairs within one component need no test: nodes are first compared with
-a leader per shingle, so a large family of near copies is joined by as many tests as it has members.
+hash group are points of an R-tree, whose bound leaves out pairs that cannot overlap enough.  Nodes that may
+overlap enough, directly or through others, form a family.  The full sets of a family are brought together and
+its pairs verified there.  Pairs within one component need no test: nodes are first compared with
+a leader per shingle.  No step returns more links than it has nodes, however many of them are alike.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from keyedflow.llm import sketch, words
 from keyedflow.llm.count_tree import CountTree, bound, enough
 from keyedflow.llm.tables import read_table, written
 
-#: Hash groups of the points in the R-tree, and of those that likely pairs are tried on next.
-GROUPS, FINE_GROUPS = 64, 1024
+#: Hash groups of the points in the R-tree, and of the marks that tell which finer groups a set has members in.
+GROUPS, MARKS = 64, 1024
 #: Texts in a block, so that a text's place and a 52-bit hash fit into one number and sort at once.
 _TEXTS = 1 << 12
 _ID_SLOTS = 1 << 26
@@ -31,6 +32,10 @@ _HASH_MASK = np.uint64((1 << 52) - 1)
 COMMON_FROM = 16
 #: Nodes compared in one task under one shingle; more are compared block by block.
 TOGETHER = 1024
+#: Pairs whose marks are compared at once.
+_AT_ONCE = 1 << 15
+#: Most 64-bit words for the members of a set, so that a task's sets take 4 MB at most.
+_WIDEST = 1 << 8
 
 
 class _Shingles:
@@ -51,13 +56,14 @@ class _Shingles:
         self.cuts = np.searchsorted(self.owner, np.arange(len(count) + 1))
         self.sizes = np.diff(self.cuts)
 
-    def points(self, groups: int, kind: str) -> pa.Array:
-        """Per text how many shingles fall into each hash group, as numbers of this kind and up to its greatest."""
+    def points(self) -> tuple[pa.Array, pa.Array]:
+        """Per text how many shingles fall into each hash group, and a bit for each finer group that holds any."""
         n = len(self.sizes)
-        group = (self.values % np.uint64(groups)).astype(np.int64)
-        counts = np.bincount(self.owner * groups + group, minlength=n * groups).reshape(n, groups)
-        counts = np.minimum(counts, np.iinfo(kind).max).astype(kind)
-        return pa.array([row.tobytes() for row in counts], pa.binary())
+        group = (self.values % np.uint64(MARKS)).astype(np.int64)
+        counts = np.bincount(self.owner * MARKS + group, minlength=n * MARKS).reshape(n, MARKS)
+        marks = np.packbits(counts > 0, axis=1)
+        counts = counts.reshape(n, -1, GROUPS).sum(1).astype("<u4")
+        return tuple(pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (counts, marks))
 
     def nodes(self) -> np.ndarray:
         """A hash of each text's whole set; 0 for an empty one."""
@@ -72,12 +78,14 @@ def _profile_rows(size: int):
         for batch in batches:
             for block in words.blocks(words.text_column(batch), most=_TEXTS):
                 found = _Shingles(block, size)
+                counts, marks = found.points()
                 yield pa.record_batch(
                     {
                         "id": words.text_column(batch, "id").slice(block.first, len(found.sizes)),
                         "node": pa.array(found.nodes()),
                         "n_shingles": pa.array(found.sizes, pa.int64()),
-                        "counts": found.points(GROUPS, "<u4"),
+                        "counts": counts,
+                        "marks": marks,
                     }
                 )
 
@@ -124,48 +132,139 @@ def _key_rows(size: int, percent: int, wanted, common, counters: int, repeated):
     return run
 
 
-def _set_rows(size: int, wanted, whole: bool):
-    """The sets of texts whose ids are wanted (and a few more): all members, or a point of fine groups."""
+def _set_rows(size: int, wanted):
+    """All members of the sets of texts whose ids are wanted (and of a few more)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words.blocks(_chosen(batch, wanted), most=_TEXTS):
                 found = _Shingles(block, size)
-                members = [found.values[a:b].tobytes() for a, b in zip(found.cuts[:-1], found.cuts[1:], strict=True)] if whole else []
-                yield pa.record_batch({"node": pa.array(found.nodes()), "value": pa.array(members, pa.binary()) if whole else found.points(FINE_GROUPS, "u1")})
+                members = [found.values[a:b].tobytes() for a, b in zip(found.cuts[:-1], found.cuts[1:], strict=True)]
+                yield pa.record_batch({"node": pa.array(found.nodes()), "value": pa.array(members, pa.binary())})
 
     return run
 
 
-def _bounded_pairs(percent: int):
-    """Pairs of nodes of different components that the R-tree of each row's points lets through."""
+def _table(rows: pa.Array, kind: str) -> np.ndarray:
+    """Byte strings of one length as the rows of a table of numbers."""
+    return np.frombuffer(b"".join(rows.to_pylist()), kind).reshape(len(rows), -1)
+
+
+def _alone(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many bits of each row of the first table the second one lacks."""
+    return np.bitwise_count(one & ~other).sum(1, dtype=np.int64)
+
+
+class _Meeting:
+    """Nodes that meet in one task, with the points and marks of their sets."""
+
+    def __init__(self, met: pa.StructArray):
+        column = dict(zip([f.name for f in met.type], met.flatten(), strict=True))
+        self.node, self.part = column["node"].to_numpy(), column["part"].to_numpy()
+        self.points, self.marks = _table(column["counts"], "<u4"), _table(column["marks"], "<u8")
+        self.values = column.get("value")
+        _, self.root = np.unique(self.part, return_inverse=True)
+
+    def likely_pairs(self, percent: int) -> np.ndarray:
+        """Pairs of different parts that the R-tree lets through and whose marks allow enough overlap."""
+        tree = CountTree(self.points)
+        size = self.points.sum(1, dtype=np.int64)
+        pairs = self.apart(tree.pairs(percent))
+        kept = [pairs[:0]]
+        for at in range(0, len(pairs), _AT_ONCE):
+            i, j = pairs[at : at + _AT_ONCE].T
+            # A group with members of one set only stands for at least one that the other lacks.
+            one, other = self.marks[i], self.marks[j]
+            most = np.minimum(size[i] - _alone(one, other), size[j] - _alone(other, one))
+            kept.append(pairs[at : at + _AT_ONCE][enough(most, size[i], size[j], percent)])
+        return np.concatenate(kept)
+
+    def apart(self, pairs: np.ndarray) -> np.ndarray:
+        return pairs[self.root[pairs[:, 0]] != self.root[pairs[:, 1]]]
+
+    def join(self, pairs: np.ndarray) -> list[tuple[int, int]]:
+        """Join the parts of each pair; returns the pairs that did join two."""
+        up = np.arange(self.root.max(initial=0) + 1)
+
+        def top(x: int) -> int:
+            while up[x] != x:
+                up[x] = x = up[up[x]]
+            return x
+
+        used = []
+        for i, j in pairs.tolist():
+            a, b = top(self.root[i]), top(self.root[j])
+            if a != b:
+                up[max(a, b)] = min(a, b)
+                used.append((self.node[i], self.node[j]))
+        self.root = np.array([top(x) for x in range(len(up))])[self.root]
+        return used
+
+    def verified_links(self, percent: int) -> list[tuple[int, int]]:
+        """Links between nodes that do overlap enough, as many as it takes to join their parts."""
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in self.values]
+        size = np.array([len(s) for s in sets])
+        _, member, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = times[member] > 1  # others are in no overlap
+        place, owner = (np.cumsum(times > 1) - 1)[member[shared]], np.repeat(np.arange(len(sets)), size)[shared]
+        many = np.bincount(owner, minlength=len(sets))
+        # A bit for each shared member or, where these are too many, for several of them.
+        width = min(_WIDEST, int((times > 1).sum()) // 64 + 1)
+        exact = width < _WIDEST
+        place %= width * 64
+        order = np.argsort(owner * width + place // 64, kind="stable")
+        word = (owner * width + place // 64)[order]
+        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        bits = np.zeros(len(sets) * width, np.uint64)
+        if len(starts):
+            bits[word[starts]] = np.bitwise_or.reduceat(np.uint64(1) << (place % 64).astype(np.uint64)[order], starts)
+        bits = bits.reshape(len(sets), width)
+
+        def most_shared(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            return np.minimum(many[i] - _alone(bits[i], bits[j]), many[j] - _alone(bits[j], bits[i]))
+
+        def do_overlap(i: int, j: int) -> bool:
+            return bool(enough(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), size[i], size[j], percent))
+
+        pairs, links, step = self.likely_pairs(percent), [], max(1, 2_000_000 // width)
+        while len(pairs):
+            now, pairs = pairs[:step], self.apart(pairs[step:])
+            i, j = now.T
+            now = now[enough(most_shared(i, j), size[i], size[j], percent)]
+            while len(now) and not exact:  # one by one, leaving out pairs that are joined by now
+                if do_overlap(*now[0]):
+                    links += self.join(now[:1])
+                    now = self.apart(now)
+                else:
+                    now = now[1:]
+            links += self.join(now)
+            pairs = self.apart(pairs)
+        return links
+
+
+def _met_links(percent: int, verify: bool):
+    """Links that join the nodes of each row: likely ones, or those verified on whole sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [np.zeros((0, 2), np.int64)]
+            links = [np.zeros((0, 2), np.int64)]
             for met in batch.column(0):
-                node, part, counts = met.values.flatten()
-                node, part = node.to_numpy(), part.to_numpy()
-                points = np.frombuffer(b"".join(counts.to_pylist()), "<u4").reshape(len(node), GROUPS)
-                pairs = CountTree(points).pairs(percent)
-                pairs = pairs[part[pairs[:, 0]] != part[pairs[:, 1]]]
-                out.append(np.sort(node[pairs], axis=1))
-            found = np.unique(np.concatenate(out), axis=0)
-            yield pa.record_batch({"a": pa.array(found[:, 0]), "b": pa.array(found[:, 1])})
+                group = _Meeting(met.values)
+                found = group.verified_links(percent) if verify else group.join(group.likely_pairs(percent))
+                links.append(np.array(found, np.int64).reshape(-1, 2))
+            links = np.concatenate(links)
+            yield pa.record_batch({"a": pa.array(links[:, 0]), "b": pa.array(links[:, 1])})
 
     return run
 
 
-def _within_bound(percent: int, kind: str):
-    """Pairs whose points allow enough overlap, or hold a count too great for its kind."""
+def _within_bound(percent: int):
+    """Pairs whose points allow enough overlap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = (
-                np.frombuffer(b"".join(words.text_column(batch, name).to_pylist()), kind).reshape(len(batch), -1) for name in ("one", "other")
-            )
+            one, other = (_table(words.text_column(batch, name), "<u4") for name in ("one", "other")) if len(batch) else (np.zeros((0, 1), "<u4"),) * 2
             keep = enough(bound(one, other), one.sum(1, dtype=np.int64), other.sum(1, dtype=np.int64), percent)
-            keep |= np.maximum(one, other).max(1, initial=0) == np.iinfo(kind).max
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
@@ -216,7 +315,7 @@ def near_duplicates(
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col("text").cast("string").alias("text"))
     id_type = slim.schema["id"].dataType.simpleString()
-    texts = written(slim.mapInArrow(_profile_rows(shingle), f"id {id_type}, node long, n_shingles long, counts binary"), "document_shingles")
+    texts = written(slim.mapInArrow(_profile_rows(shingle), f"id {id_type}, node long, n_shingles long, counts binary, marks binary"), "document_shingles")
     expected = int(texts.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 100
     counters = sketch.counters_for(expected, most_counters)
 
@@ -236,7 +335,7 @@ def near_duplicates(
     keyed = written(placed_texts.mapInArrow(_key_rows(shingle, percent, one_each, common, counters, repeated), "key long, node long"), "shared_shingles")
 
     met = written(_meetings(keyed), "meeting_nodes")
-    nodes = texts.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("counts").alias("counts"))
+    nodes = texts.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("counts").alias("counts"), F.first("marks").alias("marks"))
     nodes = written(nodes.join(met.select("node").distinct(), "node"), "nodes_to_compare")
 
     def ends(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -245,19 +344,16 @@ def near_duplicates(
         other = values.select(F.col("node").alias("b"), F.col(name).alias("other"))
         return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
 
-    def linked(pairs: DataFrame, *, fine: bool = False) -> DataFrame:
-        """Those of the pairs whose whole sets overlap enough, tried on ``fine`` groups first if many may not.
+    def members(some: DataFrame) -> DataFrame:
+        """``node, value``: the sets of these nodes; only their texts are read into sets."""
+        wanted = sketch.share_bits(nodes.join(some.select("node").distinct(), "node").select(slot.alias("slot")), _ID_SLOTS)
+        return placed_texts.mapInArrow(_set_rows(shingle, wanted), "node long, value binary")
 
-        Only the texts of the pairs at hand are read into sets.
-        """
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs whose whole sets overlap enough."""
         pairs = written(pairs, "likely_links")
-        for whole in (False, True) if fine else (True,):
-            either = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-            wanted = sketch.share_bits(nodes.join(either, "node").select(slot.alias("slot")), _ID_SLOTS)
-            sets = placed_texts.mapInArrow(_set_rows(shingle, wanted, whole), "node long, value binary")
-            test = _verified(percent) if whole else _within_bound(percent, "u1")
-            pairs = written(ends(pairs, sets, "value").mapInArrow(test, "a long, b long").distinct(), "links")
-        return pairs
+        sets = members(pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
+        return written(ends(pairs, sets, "value").mapInArrow(_verified(percent), "a long, b long").distinct(), "links")
 
     parts = nodes.select("node", F.col("node").alias("part"))
     for turn in range(leaders):
@@ -266,8 +362,17 @@ def near_duplicates(
         apart = placed.join(leader, "key").where("part != lead.part")
         likely = apart.groupBy(F.col("node").alias("a"), F.col("lead.node").alias("b")).agg(F.sum("keys").alias("keys"))
         best = likely.groupBy("a").agg(F.max_by("b", "keys").alias("b"))
-        parts = _joined(parts, linked(ends(best, nodes, "counts").mapInArrow(_within_bound(percent, "<u4"), "a long, b long")))
-    parts = _joined(parts, linked(_open_pairs(met, nodes, parts, percent), fine=True))
+        parts = _joined(parts, linked(ends(best, nodes, "counts").mapInArrow(_within_bound(percent), "a long, b long")))
+
+    points = nodes.select("node", "counts", "marks")
+    likely = _met_together(met.join(parts, "node"), "key", points).mapInArrow(_met_links(percent, False), "a long, b long").distinct()
+    families = _joined(parts, written(likely, "likely_links")).withColumnRenamed("part", "family")
+    families = written(parts.join(families, "node"), "families")
+    several = families.groupBy("family").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    open_nodes = families.join(several, "family", "left_semi")
+    sets = points.join(members(open_nodes), "node")
+    links = _met_together(open_nodes, "family", sets).mapInArrow(_met_links(percent, True), "a long, b long").distinct()
+    parts = _joined(parts, written(links, "links"))
 
     smallest = nodes.join(parts, "node").groupBy("part").agg(F.min("id").alias("component"))
     named = parts.join(smallest, "part").select("node", "component")
@@ -285,20 +390,22 @@ def _meetings(keyed: DataFrame) -> DataFrame:
     return keyed.join(alike.select("key", "keys"), "key").distinct()
 
 
-def _open_pairs(met: DataFrame, nodes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of nodes that meet under a shingle, are not joined yet and pass the bound.
+def _met_together(placed: DataFrame, key: str, values: DataFrame) -> DataFrame:
+    """``met``: per ``key`` with nodes of several parts a list of these, with what ``values`` holds of them.
 
-    Under a shingle with very many nodes these are split into blocks, and each two blocks meet in
-    one task.
+    Very many nodes of one key are split into blocks, and each two blocks meet in one row.
     """
-    placed = met.join(parts, "node")
-    many = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.ceil(F.count("*") / TOGETHER).cast("int").alias("blocks"))
-    rows = placed.join(many.where("low != high").select("key", "blocks"), "key").join(nodes.select("node", "counts"), "node")
+    size = F.ceil(F.count("*") / TOGETHER).cast("int")
+    many = placed.groupBy(key).agg(F.min("part").alias("low"), F.max("part").alias("high"), size.alias("blocks"))
+    rows = placed.select(key, "node", "part").join(many.where("low != high").select(key, "blocks"), key).join(values, "node")
     own = F.pmod(F.hash("node"), F.col("blocks"))
     rows = rows.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    groups = rows.groupBy("key", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
-    lists = groups.agg(F.collect_list(F.struct("node", "part", "counts")).alias("met")).where(F.size("met") > 1).select("met")
-    return lists.mapInArrow(_bounded_pairs(percent), "a long, b long").distinct()
+    rows = rows.withColumns({"i": F.least("own", "with"), "j": F.greatest("own", "with")}).drop("own", "with")
+    # Comparing takes long for few bytes, so the rows must not be gathered in fewer tasks.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = rows.repartition(tasks, key, "i", "j").groupBy(key, "i", "j")
+    listed = F.collect_list(F.struct("node", "part", *[c for c in values.columns if c != "node"]))
+    return groups.agg(listed.alias("met")).where(F.size("met") > 1).select("met")
 
 
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,10 +419,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     A row is known by its id and a hash of all its columns, so rows may share an id or have none.  Of
     rows that are equal throughout one is kept.  Texts without words are no copies of each other.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("row"))
-    keyed = docs.withColumn("_row", key)
-    found = near_duplicates(keyed, id_col="_row").where("n_shingles > 0").groupBy("_row")
+    numbered = [f"_{i}" for i in range(len(docs.columns))]  # no column may be taken for the key
+    of = dict(zip(docs.columns, numbered, strict=True))
+    key = F.struct(F.col(of["doc_id"]).isNull().alias("unnamed"), F.col(of["doc_id"]).alias("id"), F.xxhash64(*numbered).alias("row"))
+    keyed = docs.toDF(*numbered).withColumn("_row", key)
+    found = near_duplicates(keyed.select("_row", F.col(of["text"]).alias("text")), id_col="_row").where("n_shingles > 0").groupBy("_row")
     found = found.agg(F.min("component_id").alias("first"), F.count("*").alias("rows")).where("first != _row OR rows > 1")
     found = written(found.select("_row", F.expr("first = _row").alias("kept")), "copies")
     once = keyed.join(found.where("kept").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
-    return keyed.join(found.select("_row"), "_row", "left_anti").unionByName(once).select(*docs.columns)
+    return keyed.join(found.select("_row"), "_row", "left_anti").unionByName(once).select(*numbered).toDF(*docs.columns)
