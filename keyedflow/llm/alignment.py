@@ -28,6 +28,8 @@ from keyedflow.llm.tables import read_table, written
 _TOGETHER = 1 << 20
 #: Most rows of the table of link counts that are copied to every executor.
 BROADCAST_ROWS = 4_000_000
+#: Parts of texts, of at most so many characters, whose tokens a task remembers.
+_REMEMBERED, _SHORT = 200_000, 40
 _INNER_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -79,6 +81,7 @@ class TokenizerPair:
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
         # No token of A goes on past a word; if none of B does either, texts may be cut before a blank.
         self.may_cut = not any(re.search("[^▁]▁", name) for name in names)
+        self.known: dict[str, tuple[list[int], list[int], bool]] = {}
         self.signed = [f"{i}{sign}" for sign in ",|;" for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
 
     def encode(self, texts: list[str]) -> tuple[Tokens, Tokens]:
@@ -89,16 +92,26 @@ class TokenizerPair:
         parts = [(_INNER_BLANK.split(t) if self.may_cut else [t]) if t else [] for t in texts]
         text = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
         codes, distinct = pd.factorize(np.array([p for part in parts for p in part], object))
-        distinct = distinct.tolist()
-        in_a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in distinct], add_special_tokens=False)]
-        in_b = self.b.encode(distinct, num_threads=1) if distinct else []
-        spelled = np.array([self._spells(p, a, b) for p, a, b in zip(distinct, in_a, in_b, strict=True)], bool)
+        in_a, in_b, spelled = zip(*self._encoded(distinct.tolist()), strict=True) if len(distinct) else ((), (), ())
+        spelled = np.array(spelled, bool)
         changed = np.unique(text[~spelled[codes]])
         if len(changed):
             kept = ~np.isin(text, changed)
             codes, text = codes[kept], text[kept]
         return _laid_out(in_a, codes, text, self.a_sizes), _laid_out(in_b, codes, text, self.b_sizes)
 
+    def _encoded(self, parts: list[str]) -> list[tuple[list[int], list[int], bool]]:
+        """For each part its ids on both sides, and whether both spell it."""
+        new = [p for p in parts if p not in self.known]
+        in_a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in new], add_special_tokens=False)]
+        in_b = self.b.encode(new, num_threads=1) if new else []
+        found = {p: (a, b, self._spells(p, a, b)) for p, a, b in zip(new, in_a, in_b, strict=True)}
+        out = [found.get(p) or self.known[p] for p in parts]
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        self.known.update((p, ids) for p, ids in found.items() if len(p) <= _SHORT)
+        return out
+
     def _spells(self, part: str, in_a: list[int], in_b: list[int]) -> bool:
         spelled = (" " + part).encode()
         return b"".join([self.a_bytes[i] for i in in_a]) == spelled == b"".join([self.b_bytes[i] for i in in_b])
