@@ -1,10 +1,9 @@
 """Mix document sources to target weights by repeating and thinning whole documents.
 
 Word totals per source give each source a repetition rate.  A document is taken ``floor(rate)``
-times, and once more with a probability equal to the rate's fraction.  These draws are seeded by
-hash, so a rerun takes the same documents.  Within a source they are spread evenly over documents
-of all lengths, from the one of a few seeded starts that comes closest, so the words taken stay
-close to the target even where few documents are long.
+times, and once more with a probability equal to the rate's fraction.  Each document is drawn by itself,
+from a hash of its id and text, so a rerun takes the same ones.  Each source uses the one of several seeds whose
+draws come closest to its target, so the words taken stay near it even where few documents are long.
 """
 
 from __future__ import annotations
@@ -17,12 +16,11 @@ from pyspark.sql import functions as F
 from keyedflow.llm.tables import read_table, written
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Documents whose extra copies are drawn together; larger sources are drawn in several parts.
-DRAW_TOGETHER = 50_000
+_STEPS = 1 << 30
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0) -> DataFrame:
-    """Per source of ``sizes (source, size)``: ``source_size``, ``documents`` and ``target``.
+    """Per source of ``sizes (source, size)``: ``source_size`` and ``target``.
 
     Sources in code-point order, null last, take the weights in turn, repeating.  Targets share the
     total of all sizes by weight, but stop at ``most`` times the source's size; what a source
@@ -30,7 +28,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
     """
     order = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (order % len(weights) + 1).cast("int"))
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     totals = written(totals.withColumn("weight", weight), "source_totals")
     total = totals.agg(F.sum("source_size")).first()[0] or 0
     level, full = 0.0, F.lit(False)
@@ -45,51 +43,45 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
             break
         level = share
         full = F.col("source_size") * most <= F.col("weight") * level
-    return totals.select("source", "source_size", "documents", F.least(F.col("source_size") * most, F.col("weight") * level).alias("target"))
+    return totals.select("source", "source_size", F.least(F.col("source_size") * most, F.col("weight") * level).alias("target"))
 
 
-def copies_per_document(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 17, id_col: str = "doc_id"
-) -> DataFrame:
+def _measured(docs: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` with its ``_source``, ``_size`` in words, and ``_draw``, a hash by which each row is drawn."""
+    text = F.col("text").cast("string")
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.withColumns({"_source": F.col("source").cast("string"), "_size": size, "_draw": F.xxhash64(id_col, text)})
+
+
+def _copies(seed: Column) -> Column:
+    """How often a row is taken at its ``_rate``."""
+    extra = F.pmod(F.xxhash64("_draw", seed), F.lit(_STEPS)) < (F.col("_rate") - F.floor("_rate")) * _STEPS
+    return (F.floor("_rate") + extra.cast("int")).cast("long")
+
+
+def source_rates(measured: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seeds: int = 64) -> DataFrame:
+    """Per source: ``_of``, ``source_size``, ``target``, ``_rate``, and ``_seed`` for drawing its documents."""
+    sizes = measured.select(F.col("_source").alias("source"), F.col("_size").alias("size"), "_draw")
+    targets = source_targets(sizes, weights, most).withColumnRenamed("source", "_of")
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = written(targets.withColumn("_rate", rate), "source_targets")
+    drawn = sizes.join(targets, sizes["source"].eqNullSafe(targets["_of"]))
+    tries = [F.struct(F.abs(F.sum(F.col("size") * _copies(F.lit(i))) - F.first("target")).alias("off"), F.lit(i).alias("seed")) for i in range(seeds)]
+    best = drawn.groupBy("_of").agg(F.array_min(F.array(*tries))["seed"].alias("_seed")).withColumnRenamed("_of", "_for")
+    return targets.join(best, targets["_of"].eqNullSafe(best["_for"])).drop("_for")
+
+
+def copies_per_document(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, id_col: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: id, ``source``, ``size`` (words), ``source_size``, ``target`` and ``copies``.
 
     Null and empty texts have size 0 and weigh nothing; a source without words gets no copies.
-    Rows that share an id are drawn one by one.
     """
-    size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = written(docs.select(F.col(id_col).alias("id"), F.col("source").cast("string").alias("source"), size.alias("size")), "document_sizes")
-    targets = source_targets(sizes, weights, most).withColumnRenamed("source", "of")
-    rated = sizes.join(targets, sizes["source"].eqNullSafe(targets["of"])).drop("of")
-    rated = rated.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-
-    parts = F.ceil(F.col("documents") / DRAW_TOGETHER)
-    together = Window.partitionBy("source", "part").orderBy("size", F.xxhash64("id", F.lit(seed)), "id")
-    drawn = rated.withColumn("part", F.pmod(F.xxhash64("id", F.lit(seed + 1)), parts)).withColumn("nth", F.row_number().over(together))
-    drawn = written(drawn, "document_draws")
-    starts = _best_starts(drawn, seed)
-    same = drawn["source"].eqNullSafe(starts["of"]) & (drawn["part"] == starts["of_part"])
-    copies = F.floor("rate") + _is_drawn(F.col("start"))
-    return drawn.join(starts, same).select(
-        F.col("id").alias(id_col), "source", "size", "source_size", "target", F.least(copies, F.lit(int(most))).cast("long").alias("copies")
-    )
-
-
-def _is_drawn(start: Column) -> Column:
-    """1 for documents at which the running sum of fractions, from ``start`` on, passes a whole number."""
-    fraction = F.col("rate") - F.floor("rate")
-    return F.floor(start + F.col("nth") * fraction) - F.floor(start + (F.col("nth") - 1) * fraction)
-
-
-def _best_starts(drawn: DataFrame, seed: int, tries: int = 16) -> DataFrame:
-    """Per part of a source, the one of some hash-seeded starts whose draw comes closest to the target."""
-    starts = [(F.pmod(F.xxhash64("source", "part", F.lit(seed + i)), F.lit(1_000_003)) / 1_000_003.0) for i in range(tries)]
-    wanted = F.sum(F.col("size") * (F.col("rate") - F.floor("rate")))
-    options = [F.struct(F.abs(F.sum(F.col("size") * _is_drawn(start)) - wanted).alias("off"), F.first(start).alias("start")) for start in starts]
-    return (
-        drawn.groupBy("source", "part")
-        .agg(F.array_min(F.array(*options)).alias("best"))
-        .select(F.col("source").alias("of"), F.col("part").alias("of_part"), F.col("best.start").alias("start"))
-    )
+    measured = _measured(docs.select(id_col, "text", "source"), id_col).select(F.col(id_col).alias("_id"), "_source", "_size", "_draw")
+    measured = written(measured, "document_sizes")
+    rates = written(source_rates(measured, weights, most), "source_rates")
+    drawn = measured.join(rates, measured["_source"].eqNullSafe(rates["_of"]))
+    names = {"_id": id_col, "_source": "source", "_size": "size", "source_size": "source_size", "target": "target"}
+    return drawn.select(*[F.col(c).alias(name) for c, name in names.items()], _copies(F.col("_seed")).alias("copies"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +91,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mixed corpus: each document as often as it is taken, with ``copy`` counting from 1."""
-    copies = copies_per_document(docs).where("copies > 0").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), "copies")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+    """The mixed corpus: each document as often as it is taken, with a last column ``copy`` counting from 1.
+
+    Null and empty texts have no words; they are drawn at their source's rate like all others.  A source without words
+    gives nothing.  Rows may share an id or have none.  If ``docs`` has a column ``copy``, the new one is ``_copy``.
+    """
+    numbered = [f"_{i}" for i in range(len(docs.columns))]  # no column may be taken for a result
+    of = dict(zip(docs.columns, numbered, strict=True))
+    rows = docs.toDF(*numbered).withColumns({"text": F.col(of["text"]), "source": F.col(of["source"])})
+    rows = _measured(rows, of["doc_id"])
+    rates = written(source_rates(written(rows.select("_source", "_size", "_draw"), "document_sizes")), "source_rates")
+    taken = rows.join(rates, rows["_source"].eqNullSafe(rates["_of"])).withColumn("_copies", _copies(F.col("_seed"))).where("_copies > 0")
+    number = "_copy" if "copy" in docs.columns else "copy"
+    return taken.select(*numbered, F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).toDF(*docs.columns, number)
