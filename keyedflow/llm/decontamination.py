@@ -174,6 +174,10 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without benchmark passages, unchanged; rows that share an id go together."""
-    hits = benchmark_hits(docs, read_table(spark, data_dir, "benchmark")).where("n_hit > 0").select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hits, docs["doc_id"].eqNullSafe(hits["_hit"]), "left_anti")
+    """The rows without benchmark passages, unchanged; they may share an id or have none."""
+    numbered = [f"_{i}" for i in range(len(docs.columns))]  # no column may be taken for the key
+    of = dict(zip(docs.columns, numbered, strict=True))
+    keyed = docs.toDF(*numbered).withColumn("_row", F.struct(F.col(of["doc_id"]).alias("id"), F.xxhash64(*numbered).alias("row")))
+    texts = keyed.select("_row", F.col(of["text"]).alias("text"))
+    hits = benchmark_hits(texts, read_table(spark, data_dir, "benchmark"), id_col="_row").where("n_hit > 0").select("_row").distinct()
+    return keyed.join(hits, "_row", "left_anti").select(*numbered).toDF(*docs.columns)

@@ -22,6 +22,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, h
         .limit(most)
         .select(F.col("doc_id").alias("_id"), "_label")
     )
-    chosen = docs.where("text is not null").join(F.broadcast(ids), F.col("doc_id") == F.col("_id"))
+    chosen = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(ids), F.col("doc_id") == F.col("_id"))
     rows = chosen.select("_id", F.col("text").cast("string").alias("_text"), F.col("_label").cast("int")).limit(2 * most).collect()
     return [(r[1], r[2]) for r in sorted(rows, key=lambda r: (r[0], r[1]))]

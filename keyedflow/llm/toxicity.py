@@ -123,31 +123,36 @@ def _toxic_forms(forms: Forms, toxic: np.ndarray) -> np.ndarray:
     are explained greedily, by the feature that most of them share.  A feature must occur in so many
     toxic documents that fewer than one would do so alone by chance.
     """
-    keys, names = np.unique(forms.keys, return_inverse=True)
-    names = names.reshape(forms.keys.shape)
     found = forms.found
     texts = np.zeros(len(found.first), bool)
     texts[_distinct_texts(found)] = True
     seen = np.unique(found.text_of() * len(forms.keys) + forms.which)
-    docs, forms_of = seen // len(forms.keys), seen % len(forms.keys)
-    docs, forms_of = docs[texts[docs]], forms_of[texts[docs]]
-    pairs = np.unique((docs[:, None] * len(keys) + names[forms_of]).ravel())
-    docs, feature = pairs // len(keys), pairs % len(keys)
-    plain = np.bincount(feature[~toxic[docs]], minlength=len(keys))
+    owner, form = seen // len(forms.keys), seen % len(forms.keys)
+    owner, form = owner[texts[owner]], form[texts[owner]]
     rate = toxic[texts].mean()
-    docs, feature = docs[toxic[docs]], feature[toxic[docs]]
-    total = np.bincount(feature, minlength=len(keys))
-    clean = plain <= 0.02 * total
-    by_count = np.bincount(total + plain)
+    by_count, docs, keys = np.zeros(len(toxic) + 1, np.int64), [], []
+    for kind in forms.keys.T:  # one kind of feature at a time, as most of them are soon left out
+        kind, local = np.unique(kind, return_inverse=True)
+        pairs = np.unique(owner * len(kind) + local[form])
+        doc, feature = pairs // len(kind), pairs % len(kind)
+        total, plain = (np.bincount(feature[toxic[doc] == flag], minlength=len(kind)) for flag in (True, False))
+        by_count += np.bincount(total + plain, minlength=len(by_count))
+        telling = toxic[doc] & (plain <= 0.02 * total)[feature]
+        docs.append(doc[telling])
+        keys.append(kind[feature[telling]])
+    docs, (keys, feature) = np.concatenate(docs), np.unique(np.concatenate(keys), return_inverse=True)
+    if not len(keys):
+        return np.zeros(len(forms.keys), bool)
+    total = np.bincount(feature)
     least = next((k for k in range(3, len(by_count)) if by_count[k] * rate**k < 1), len(by_count))
-    marks = clean & (total >= max(8, least))
+    marks = total >= max(8, least)
     open_docs = np.ones(len(toxic), bool)
     open_docs[docs[marks[feature]]] = False
     while True:
-        gain = np.where(clean, np.bincount(feature[open_docs[docs]], minlength=len(keys)), 0)
+        gain = np.bincount(feature[open_docs[docs]], minlength=len(keys))
         best = int(gain.argmax())
         if gain[best] < least:
-            return marks[names].any(1)
+            return np.isin(forms.keys, keys[marks]).any(1)
         marks[best] = True
         open_docs[docs[feature == best]] = False
 
@@ -255,6 +260,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that are not predicted to be toxic, unchanged."""
-    scores = toxicity_scores(docs, fit(spark, docs, data_dir), tuple(docs.columns))
-    return scores.where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    """The documents that are not predicted to be toxic, unchanged, whatever their columns and ids."""
+    numbered = [f"_{i}" for i in range(len(docs.columns))]  # no column may be taken for a result
+    rows = docs.toDF(*numbered).withColumn("text", F.col(numbered[docs.columns.index("text")]))
+    scores = toxicity_scores(rows, fit(spark, docs, data_dir), tuple(numbered)).where(F.col("score") < TOXIC_FROM)
+    return scores.select(*[F.col(n).alias(name) for n, name in zip(numbered, docs.columns, strict=True)])

@@ -277,3 +277,34 @@ def test_toxicity_and_quality_on_held_out_texts(docs):
         assert all(0 <= r.score <= 1 for r in scored.collect()) and scored.count() == docs.count()
     assert toxicity.train_field([]).bias < 0 and quality.train_scorer([]) is None
 
+
+
+@pytest.mark.parametrize("widest", [4, 1 << 8])
+def test_families_are_joined_by_verified_links_only(monkeypatch, widest):
+    """Also where sets have more members than bits."""
+    monkeypatch.setattr(near_duplicates, "_WIDEST", widest)
+    rng = np.random.default_rng(3)
+    base = [np.unique(rng.integers(0, 1 << 52, 900, np.uint64)) for _ in range(3)]
+    sets = []
+    for k in range(60):
+        kept = rng.choice(base[k % 3], rng.integers(700, 890), replace=False)
+        sets.append(np.unique(np.concatenate([kept, rng.integers(0, 1 << 52, 60, np.uint64)])))
+    group = [(s % np.uint64(near_duplicates.MARKS)).astype(int) for s in sets]
+    counts = [np.bincount(g, minlength=near_duplicates.MARKS) for g in group]
+    met = [
+        {"node": k, "part": k, "counts": c.reshape(-1, near_duplicates.GROUPS).sum(0).astype("<u4").tobytes(), "marks": np.packbits(c > 0).tobytes(), "value": s.tobytes()}
+        for k, (s, c) in enumerate(zip(sets, counts, strict=True))
+    ]
+    links = near_duplicates._Meeting(pa.array(met)).verified_links(75)
+    shared = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in itertools.combinations(range(60), 2)}
+    linked = {p for p, n in shared.items() if 100 * n >= 75 * (len(sets[p[0]]) + len(sets[p[1]]) - n)}
+    assert {tuple(sorted(p)) for p in links} <= linked
+
+    def parts(pairs):
+        part = list(range(60))
+        for _ in part:
+            for a, b in pairs:
+                part[a] = part[b] = min(part[a], part[b])
+        return part
+
+    assert parts(links) == parts(linked) and len(links) == 60 - len(set(parts(links)))
