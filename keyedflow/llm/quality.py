@@ -52,8 +52,9 @@ def passages(block: words.Block) -> tuple[np.ndarray, np.ndarray]:
         table = np.zeros(256, bool)
         table[list(signs)] = True
         columns.append(within(np.flatnonzero(table[data]), from_byte, to_byte) / size)
+    owner = found.text_of()
     for lag in (1, 2, 3):
-        same = np.flatnonzero(found.hashes[lag:] == found.hashes[:-lag]) + lag
+        same = np.flatnonzero((found.hashes[lag:] == found.hashes[:-lag]) & (owner[lag:] == owner[:-lag])) + lag
         columns.append(within(same, a, b) / n)
     columns += [np.minimum(size / n, 40) / 10, n / PASSAGE_WORDS, np.log1p(count)[text] / 10]
     return np.sqrt(np.stack(columns, 1)), head

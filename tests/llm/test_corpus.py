@@ -308,3 +308,12 @@ def test_families_are_joined_by_verified_links_only(monkeypatch, widest):
         return part
 
     assert parts(links) == parts(linked) and len(links) == 60 - len(set(parts(links)))
+
+
+def test_quality_features_of_a_text_do_not_depend_on_the_one_before():
+    one, other = "a b c a b", "b a b c d"
+
+    def features(texts):
+        return quality.passages(next(words.blocks(pa.array(texts))))[0]
+
+    assert (features([one, other])[1] == features([other])[0]).all()
