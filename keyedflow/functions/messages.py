@@ -125,18 +125,9 @@ def reject_reason(value: Column | str, text: Column | str, key_field: str = "fir
     )
 
 
-def person_fields(df: DataFrame, text: str = "value_text", schema: T.StructType = PERSON_SCHEMA) -> DataFrame:
-    """Add the person fields parsed from ``text`` as top-level columns."""
-    parsed = "__person"
-    out = df.withColumn(parsed, parse_json(text, schema))
-    return out.withColumns({f.name: F.col(f"{parsed}.{f.name}") for f in schema.fields}).drop(parsed)
-
-
-def flatten(df: DataFrame, col: str, fields: Sequence[str] | None = None) -> DataFrame:
-    """Promote the fields of a struct column to top-level columns."""
-    if fields is None:
-        return df.select(f"{col}.*")
-    return df.select(*[F.col(f"{col}.{f}").alias(f) for f in fields])
+def flatten(df: DataFrame, col: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The fields of a struct column as top-level columns, followed by the columns in ``keep``."""
+    return df.select(f"{col}.*", *keep)
 
 
 def encode_messages(
