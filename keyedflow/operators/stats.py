@@ -6,11 +6,12 @@ millisecond lags, a few thousand), never its rows.  The q-quantile is the value
 ``ceil(q * n)``.
 
 ``approx_percentiles`` and ``approx_distinct`` use Spark's mergeable sketches (Greenwald-Khanna
-summaries and HyperLogLog++), which combine partial results from every task.
+summaries and HyperLogLog), which combine partial results from every task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,8 +56,11 @@ def approx_percentiles(value: str, quantiles: Sequence[float], accuracy: int = 1
 
 
 def approx_distinct(value: str, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of the number of distinct non-null values."""
-    return F.approx_count_distinct(value, rsd)
+    """HyperLogLog estimate of the number of distinct non-null values, with a relative standard deviation of at most ``rsd``.
+
+    The sketch is one binary buffer, however fine it is."""
+    buckets = math.ceil(2 * math.log2(1.04 / rsd))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, max(4, min(buckets, 21))))
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:

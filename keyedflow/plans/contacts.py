@@ -9,6 +9,8 @@ address, a zero phone number) do not overload one task.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -213,6 +215,17 @@ def contact_identity_merge_candidates(spark: SparkSession, data_dir: str) -> Dat
     return carried.drop("cluster_id").join(ranked, ["kind", "value"]).select("cluster_id", KEY, "kind", "value", "doc_count", "specificity_rank")
 
 
+def _identities(current: DataFrame, most_docs: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_key, identity_id`` of current documents, and their addresses and numbers without placeholders."""
+    values = contact_values(search_fields(current, KEY)).distinct()
+    counts = values.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("docs"))
+    # Few values are placeholders, but they have many rows: leaving them out first keeps these rows where they are.
+    own = values.join(counts.where(F.col("docs") > most_docs), ["kind", "value"], "left_anti")
+    links = own.select(KEY, F.concat_ws("|", "kind", "value").alias("value"))
+    found = connected_components(current.select(KEY), links, node=KEY, value="value")
+    return found.select(KEY, F.col("component").alias("identity_id")), own
+
+
 def golden_records(docs: DataFrame, most_docs: int = 5) -> DataFrame:
     """One record per identity among contact document versions: its best name, and all addresses and numbers.
 
@@ -220,12 +233,7 @@ def golden_records(docs: DataFrame, most_docs: int = 5) -> DataFrame:
     documents carry is a placeholder: it links nothing and is left out.  The name is that of the newest
     document that has one."""
     current = current_docs(docs, ["full_name", *[s.column for s in routed_specs(docs, CONTACT_SPECS)]])
-    values = contact_values(search_fields(current, KEY)).distinct()
-    counts = values.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("docs"))
-    # Few values are placeholders, but they have many rows: leaving them out first keeps these rows where they are.
-    own = values.join(counts.where(F.col("docs") > most_docs), ["kind", "value"], "left_anti")
-    links = own.select(KEY, F.concat_ws("|", "kind", "value").alias("value"))
-    identities = connected_components(current.select(KEY), links, node=KEY, value="value").select(KEY, F.col("component").alias("identity_id"))
+    identities, own = _identities(current, most_docs)
 
     named = F.when(F.col("full_name").isNotNull(), F.struct((-F.unix_micros(VERSION)).alias("age"), KEY, "full_name"))
     people = current.select(KEY, VERSION, "full_name").join(identities, KEY).groupBy("identity_id").agg(
@@ -247,6 +255,34 @@ def contact_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return golden_records(read_contact_docs(spark, data_dir))
 
 
+def identity_crosswalk(before: DataFrame, now: DataFrame, most_docs: int = 5) -> DataFrame:
+    """Where each identity among the document versions ``before`` went among those of ``now``, by the rules of :func:`golden_records`.
+
+    One row per old and new identity that share documents, with their number and whether the old identity was
+    ``split``, ``merged`` with others, ``renamed`` or ``kept``."""
+    old, new = (
+        _identities(current_docs(docs, [s.column for s in routed_specs(docs, CONTACT_SPECS)]), most_docs)[0].withColumnRenamed("identity_id", name)
+        for docs, name in ((before, "old_id"), (now, "new_id"))
+    )
+    pairs = old.join(new, KEY).groupBy("old_id", "new_id").agg(F.count(F.lit(1)).alias("doc_count"))
+    parts, sources = (pairs.groupBy(c).agg(F.count(F.lit(1)).alias(n)) for c, n in (("old_id", "_parts"), ("new_id", "_sources")))
+    change = (
+        F.when(F.col("_parts") > 1, "split").when(F.col("_sources") > 1, "merged")
+        .when(F.col("old_id") != F.col("new_id"), "renamed").otherwise("kept")
+    )
+    return pairs.join(parts, "old_id").join(sources, "new_id").select("old_id", "new_id", "doc_count", change.alias("change"))
+
+
+#: When the identities that other systems hold were published, unless told otherwise.
+PUBLISHED_AT = datetime(2026, 2, 8, tzinfo=UTC)
+
+
+def contact_identity_crosswalk(spark: SparkSession, data_dir: str, published_at: datetime = PUBLISHED_AT) -> DataFrame:
+    """The identities published at ``published_at`` mapped to the present ones, so that holders of old ids can follow."""
+    docs = read_contact_docs(spark, data_dir)
+    return identity_crosswalk(docs.where(F.col(VERSION) < F.lit(published_at)), docs)
+
+
 def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses and documents per e-mail domain (the lower-cased text after the last @)."""
     emails = email_values(contact_fields(read_contact_docs(spark, data_dir), ("email_hist",)))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from keyedflow.functions.timeutil import MICROS_PER_MINUTE, elapsed_ms, floor_div, floor_timestamp, nanos_to_timestamp
 from keyedflow.operators import lag as L
+from keyedflow.operators.exposure import longest_open, peak_open
 from keyedflow.operators.incidents import incidents
 from keyedflow.operators.lookup import lookup_many
 from keyedflow.operators.sequence import neighbour, value_runs_missing
@@ -321,3 +322,19 @@ def replication_incidents(
         "site_id", F.col("first_at").alias("start_ns"), F.col("last_at").alias("end_ns"), F.col("events").alias("slow_writes"), "never_seen",
         F.size("runs").cast("long").alias("runs"), F.col("rows").alias("writes"), F.col("worst.lag_ms").alias("worst_lag_ms"),
     )
+
+
+def replication_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, how many writes the loss of their write site would have destroyed at worst.
+
+    A write is exposed until its first sighting elsewhere or, if nobody saw it, until its run's last event."""
+    writes, sightings = read_writes(spark, data_dir), read_sightings(spark, data_dir)
+    events = writes.select("run_id", F.col("write_ns").alias("at_ns")).union(sightings.select("run_id", "seen_ns"))
+    run_ends = events.groupBy("run_id").agg(F.max("at_ns").alias("run_end_ns"))
+    exposed = L.write_lags(writes, sightings).join(run_ends, "run_id")
+    exposed = exposed.select("site_id", "write_ns", F.coalesce("first_seen_ns", "run_end_ns").alias("safe_ns"))
+    span = ("site_id", "write_ns", "safe_ns", NANOS_PER_MINUTE)
+    return peak_open(exposed, *span).join(longest_open(exposed, *span), ["site_id", "span"], "left").select(
+        "site_id", F.timestamp_seconds(F.col("span") * 60).alias("minute_start"), F.col("peak").alias("exposed_writes"),
+        F.expr("longest div 1000000").alias("longest_wait_ms"),
+    )

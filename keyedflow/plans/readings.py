@@ -9,7 +9,9 @@ that table with the same rule the streaming ingest applies (:mod:`keyedflow.stre
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.csvlines import KEY_COLUMNS, READING_COLUMNS, data_lines, parse_readings, reject_reason, with_cells
@@ -17,6 +19,8 @@ from keyedflow.functions.timeutil import MICROS_PER_HOUR, floor_div, utc_date
 from keyedflow.operators.latest import latest_by_key
 from keyedflow.operators.sequence import neighbour
 from keyedflow.operators.stats import approx_percentiles, top_k_per_group
+from keyedflow.sources.tables import read_table, upsert
+from keyedflow.streaming.ingest import readings_keyed_table
 from keyedflow.workspace import new_work_dir, table_path
 
 FILE_ORDER = ("modified_at", "file_path", "line_no")
@@ -178,3 +182,37 @@ def reading_restatement_report(spark: SparkSession, data_dir: str, days: int = 2
         F.sum(F.col("then.row.value1").cast("long")).alias("published_value1_sum"),
         F.sum(F.col("now.row.value1").cast("long")).alias("current_value1_sum"),
     )
+
+
+def roll_back(table: DataFrame, files: DataFrame, withdrawn: Column) -> DataFrame:
+    """What taking files out of the keyed readings table changes: per row that came from a withdrawn file, the
+    last line that the other files have for its key (``action`` restored) or nulls (``removed``).
+
+    ``withdrawn`` is a condition on ``file_path`` and ``modified_at``.  The other files are read again, since a keyed
+    table need not hold what was overwritten; only their lines of these keys are shuffled."""
+    taken = table.where(withdrawn).select(*KEY_COLUMNS)
+    lines = keyed_lines(parse_readings(files.where(~withdrawn).select("file_path", "modified_at", "body")))
+    lines = lines.select(*READING_COLUMNS, *FILE_ORDER).join(taken, list(KEY_COLUMNS), "left_semi")
+    found = taken.join(latest_by_key(lines, list(KEY_COLUMNS), list(FILE_ORDER)), list(KEY_COLUMNS), "left")
+    return found.withColumn("action", F.when(F.col("file_path").isNull(), "removed").otherwise("restored"))
+
+
+#: The first and last day of the uploads to take back, unless told otherwise.
+FAULTY_DAYS = (date(2026, 2, 9), date(2026, 2, 15))
+
+
+def reading_upload_rollback(spark: SparkSession, data_dir: str, days: tuple[date, date] = FAULTY_DAYS) -> DataFrame:
+    """Take the uploads of some days back out of the readings table, and list the rows that this removed or restored.
+
+    Tables only ever grow, so the state after the rollback becomes a new table beside the old one, as when a table is compacted."""
+    root = new_work_dir(spark, "reading_upload_rollback")
+    files = read_reading_files(spark, data_dir)
+    table, after = readings_keyed_table(f"{root}/table"), readings_keyed_table(f"{root}/table_after")
+    upsert(keyed_lines(parse_readings(files.select("file_path", "modified_at", "body"))), table, "load", seq=0)
+    withdrawn = utc_date("modified_at").between(*[F.lit(d) for d in days])
+    before = read_table(spark, table)
+    roll_back(before, files, withdrawn).write.parquet(f"{root}/changes")
+    changes = spark.read.parquet(f"{root}/changes")
+    restored = changes.where("action = 'restored'").select(*before.columns)
+    upsert(before.where(~withdrawn).unionByName(restored), after, "rollback", seq=0)
+    return changes.select(*KEY_COLUMNS, "action", *[c for c in READING_COLUMNS if c not in KEY_COLUMNS])

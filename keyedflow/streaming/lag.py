@@ -39,6 +39,13 @@ def _first_seen(events: DataFrame, max_lag_ns: int) -> DataFrame:
     return writes.join(seen, key, "left")
 
 
+def log_events(writes: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Both logs as one stream of events (:data:`EVENT_SCHEMA`), without rows that lack a key or a time."""
+    wrote = writes.select("run_id", "id", F.lit(False).alias("seen"), F.col("write_ns").alias("at_ns"))
+    saw = sightings.select("run_id", "id", F.lit(True).alias("seen"), F.col("seen_ns").alias("at_ns"))
+    return wrote.union(saw).dropna()
+
+
 def track_first_seen(
     writes: DataFrame,
     sightings: DataFrame,
@@ -57,13 +64,11 @@ def track_first_seen(
     spark = writes.sparkSession
     log = TimeLog(log_path, EVENT_SCHEMA, f"at_ns div {NANOS_PER_SECOND}")
     reach = -(-max_lag_ns // NANOS_PER_SECOND) + 1
-    wrote = writes.select("run_id", "id", F.lit(False).alias("seen"), F.col("write_ns").alias("at_ns"))
-    saw = sightings.select("run_id", "id", F.lit(True).alias("seen"), F.col("seen_ns").alias("at_ns"))
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            log.add(batch)
+            log.add_new(batch)
             touched = log.near(spark, batch, reach).join(batch.select("run_id", "id").distinct(), ["run_id", "id"], "left_semi")
             # Sightings of other writes read back may lie in periods that were not read.
             new = batch.select(F.col("run_id").alias("_run"), F.col("id").alias("_id"), F.col("at_ns").alias("_at"))
@@ -73,7 +78,7 @@ def track_first_seen(
             batch.unpersist()
 
     ensure_table(spark, table)
-    return start(wrote.union(saw).dropna(), checkpoint, correct, output_mode="append", trigger=trigger)
+    return start(log_events(writes, sightings), checkpoint, correct, output_mode="append", trigger=trigger)
 
 
 def lags(spark: SparkSession, table: KeyedTable) -> DataFrame:

@@ -40,9 +40,20 @@ class TimeLog:
         filed = rows.select(*self.schema.fieldNames()).withColumn(PERIOD, self._period())
         filed.repartition(F.col(PERIOD), part).write.mode("append").partitionBy(PERIOD).parquet(self.path)
 
-    def near(self, spark: SparkSession, rows: DataFrame, reach_seconds: int = 0) -> DataFrame:
-        """Filed rows of all periods within ``reach_seconds`` of any of ``rows``; other folders are not read."""
-        span = F.sequence(self._period(-reach_seconds), self._period(reach_seconds))
-        periods = [r[0] for r in rows.select(F.explode(span)).distinct().collect()]
+    def add_new(self, rows: DataFrame) -> None:
+        """File the rows that are not there yet, each once, so that what is delivered again takes no room."""
+        columns = self.schema.fieldNames()
+        spark = rows.sparkSession
+        self.add(spark.createDataFrame([], self.schema))  # makes the folder
+        self.add(rows.select(*columns).distinct().join(self.near(spark, rows), columns, "left_anti"))
+
+    def near(self, spark: SparkSession, rows: DataFrame, reach_seconds: int = 0, span: tuple[int, int] | None = None) -> DataFrame:
+        """Filed rows of all periods within ``reach_seconds`` of any of ``rows``, and of those from the first to the
+        last second of ``span``; other folders are not read."""
+        around = F.sequence(self._period(-reach_seconds), self._period(reach_seconds))
+        periods = [r[0] for r in rows.select(F.explode(around)).distinct().collect()]
         filed = spark.read.schema(T.StructType([*self.schema.fields, T.StructField(PERIOD, T.LongType())])).parquet(self.path)
-        return filed.where(F.col(PERIOD).isin(periods)).drop(PERIOD)
+        wanted = F.col(PERIOD).isin(periods)
+        if span is not None:
+            wanted |= F.col(PERIOD).between(*[second // self.period_seconds for second in span])
+        return filed.where(wanted).drop(PERIOD)

@@ -51,7 +51,7 @@ def count_windows(
     def recount(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            log.add(batch)
+            log.add_new(batch)
             touched = batch.select("topic", "window_start").distinct()
             filed = log.near(spark, batch).join(touched, ["topic", "window_start"], "left_semi").distinct()
             counts = filed.groupBy("topic", "window_start", "window_end").agg(F.count(F.lit(1)).alias("records"))

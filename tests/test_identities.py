@@ -76,3 +76,24 @@ def test_placeholders_link_nothing(spark):
     found = {r.identity_id: r for r in contacts.golden_records(docs).collect()}
     assert len(found) == 7 and found["d0"].emails == [] and found["d0"].full_name == "Ann"
     assert (found["e1"].doc_count, found["e1"].full_name, found["e1"].emails, found["e1"].phones) == (3, "Bob", ["b@b.test", "bo@a.test"], ["1:55", "1:77"])
+
+
+def test_crosswalk(spark, tables):
+    folder, docs, carriers = tables
+    versions = contacts.read_contact_docs(spark, folder)
+    old_docs = versions.where("updated_at < timestamp'2026-02-08 00:00:00'")
+    old_carriers = defaultdict(list)
+    for r in contacts.contact_values(contacts.contact_fields(old_docs)).distinct().collect():
+        old_carriers[r.kind, r.value].append(r.doc_key)
+    old_keys = {r.doc_key for r in old_docs.select("doc_key").collect()}
+    old = groups(old_keys, [d for d in old_carriers.values() if len(d) <= 5])
+    new = groups(docs, [d for d in carriers.values() if len(d) <= 5])
+    pairs = Counter((old[k], new[k]) for k in old_keys)
+    parts, sources = Counter(o for o, _ in pairs), Counter(n for _, n in pairs)
+
+    def change(o, n):
+        return "split" if parts[o] > 1 else "merged" if sources[n] > 1 else "renamed" if o != n else "kept"
+
+    got = sorted(tuple(r) for r in contacts.contact_identity_crosswalk(spark, folder).collect())
+    assert got == sorted((o, n, c, change(o, n)) for (o, n), c in pairs.items())
+    assert sum(r[2] for r in got) == len(old_keys)

@@ -137,3 +137,21 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_a_second_rollback_changes_nothing(spark, data_root):
+    """The table after a rollback is that of the other files, so nothing is left to take back."""
+    files = readings.read_reading_files(spark, f"{data_root}/sf0.001")
+    withdrawn = F.to_date("modified_at").between("2026-02-09", "2026-02-15")
+    columns = [*readings.READING_COLUMNS, *readings.FILE_ORDER]
+
+    def table(some):
+        lines = readings.keyed_lines(readings.parse_readings(some.select("file_path", "modified_at", "body")))
+        return readings.latest_by_key(lines.select(*columns), list(readings.KEY_COLUMNS), list(readings.FILE_ORDER))
+
+    before = table(files)
+    changes = readings.roll_back(before, files, withdrawn)
+    after = before.where(~withdrawn).unionByName(changes.where("action = 'restored'").select(*before.columns))
+    assert {r.action for r in changes.collect()} == {"removed", "restored"}
+    assert sorted(after.select(*columns).collect(), key=str) == sorted(table(files.where(~withdrawn)).select(*columns).collect(), key=str)
+    assert readings.roll_back(after, files, withdrawn).count() == 0
