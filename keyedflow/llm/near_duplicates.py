@@ -23,6 +23,8 @@ from keyedflow.llm.tables import read_table, written
 
 #: Hash groups of the points in the R-tree, and of the marks that tell which finer groups a set has members in.
 GROUPS, MARKS = 64, 1024
+#: Most marks of a long text, which needs more of them to be told from others.  Beyond, whole sets are compared more often.
+MOST_MARKS = 1 << 14
 #: Texts in a block, so that a text's place and a 52-bit hash fit into one number and sort at once.
 _TEXTS = 1 << 12
 _ID_SLOTS = 1 << 26
@@ -63,7 +65,14 @@ class _Shingles:
         counts = np.bincount(self.owner * MARKS + group, minlength=n * MARKS).reshape(n, MARKS)
         marks = np.packbits(counts > 0, axis=1)
         counts = counts.reshape(n, -1, GROUPS).sum(1).astype("<u4")
-        return tuple(pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (counts, marks))
+        marks = [row.tobytes() for row in marks]
+        for i in np.flatnonzero(self.sizes > MARKS * 6 // 5):
+            # A power of two, so that many marks fold onto fewer, and at least five for six members.
+            many = min(MOST_MARKS, 1 << (int(self.sizes[i]) * 5 // 6).bit_length())
+            held = np.zeros(many, bool)
+            held[(self.values[self.cuts[i] : self.cuts[i + 1]] % np.uint64(many)).astype(np.int64)] = True
+            marks[i] = np.packbits(held).tobytes()
+        return pa.array([row.tobytes() for row in counts], pa.binary()), pa.array(marks, pa.binary())
 
     def nodes(self) -> np.ndarray:
         """A hash of each text's whole set; 0 for an empty one."""
@@ -161,7 +170,8 @@ class _Meeting:
     def __init__(self, met: pa.StructArray):
         column = dict(zip([f.name for f in met.type], met.flatten(), strict=True))
         self.node, self.part = column["node"].to_numpy(), column["part"].to_numpy()
-        self.points, self.marks = _table(column["counts"], "<u4"), _table(column["marks"], "<u8")
+        self.points = _table(column["counts"], "<u4")
+        self.marks = [np.frombuffer(row, "<u8") for row in column["marks"].to_pylist()]
         self.values = column.get("value")
         _, self.root = np.unique(self.part, return_inverse=True)
 
@@ -171,14 +181,27 @@ class _Meeting:
         size = self.points.sum(1, dtype=np.int64)
         pairs = self.apart(tree.pairs(percent))
         kept = [pairs[:0]]
-        for at in range(0, len(pairs), _AT_ONCE):
-            i, j = pairs[at : at + _AT_ONCE].T
-            # A group with members of one set only stands for at least one that the other lacks.
-            one, other = self.marks[i], self.marks[j]
-            most = np.minimum(size[i] - _alone(one, other), size[j] - _alone(other, one))
-            kept.append(pairs[at : at + _AT_ONCE][enough(most, size[i], size[j], percent)])
+        width = np.array([len(row) for row in self.marks])
+        narrower = width[pairs].min(1)
+        for shared in np.unique(narrower).tolist():
+            marks, alike = self.folded_marks(shared), pairs[narrower == shared]
+            step = _AT_ONCE * MARKS // 64 // shared
+            for at in range(0, len(alike), step):
+                i, j = alike[at : at + step].T
+                # A group with members of one set only stands for at least one that the other lacks.
+                one, other = marks[i], marks[j]
+                most = np.minimum(size[i] - _alone(one, other), size[j] - _alone(other, one))
+                kept.append(alike[at : at + step][enough(most, size[i], size[j], percent)])
         return np.concatenate(kept)
 
+    def folded_marks(self, width: int) -> np.ndarray:
+        """The marks of all nodes that have so many or more, in so many 64-bit words; zeros for others."""
+        out = np.zeros((len(self.marks), width), np.uint64)
+        for i, row in enumerate(self.marks):
+            if len(row) >= width:
+                out[i] = row if len(row) == width else np.bitwise_or.reduce(row.reshape(-1, width))
+        return out
+
     def apart(self, pairs: np.ndarray) -> np.ndarray:
         return pairs[self.root[pairs[:, 0]] != self.root[pairs[:, 1]]]
 

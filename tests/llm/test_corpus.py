@@ -317,3 +317,18 @@ def test_quality_features_of_a_text_do_not_depend_on_the_one_before():
         return quality.passages(next(words.blocks(pa.array(texts))))[0]
 
     assert (features([one, other])[1] == features([other])[0]).all()
+
+
+def test_long_texts_are_told_apart():
+    """Marks tell unrelated long texts apart, and find each pair that overlaps enough, also where one text has fewer marks."""
+    rng = random.Random(5)
+    texts = []
+    for size in (900, 1300, 2500, 5000, 5200, 30_000):
+        text = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        texts += [" ".join(text), " ".join(text[: size * 4 // 5])]
+    found = near_duplicates._Shingles(next(iter(words.blocks(pa.array(texts), most=len(texts)))), 5)
+    counts, marks = found.points()
+    assert len({len(m) for m in marks.to_pylist()}) > 3
+    met = [{"node": i, "part": i, "counts": c, "marks": m} for i, (c, m) in enumerate(zip(counts.to_pylist(), marks.to_pylist(), strict=True))]
+    pairs = near_duplicates._Meeting(pa.array(met)).likely_pairs(75)
+    assert {tuple(sorted(p)) for p in pairs.tolist()} == {(i, i + 1) for i in range(0, len(texts), 2)}
