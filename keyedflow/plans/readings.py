@@ -90,18 +90,11 @@ def reading_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose body equals an earlier file's, with the earliest such file.
 
-    Files are grouped by a SHA-256 of the body, so only digests move in the shuffle; the
-    bodies of the few candidate pairs are then compared byte for byte."""
-    files = read_reading_files(spark, data_dir).select("file_path", "modified_at", "body")
-    digests = files.select("file_path", "modified_at", F.sha2(F.encode("body", "UTF-8"), 256).alias("h"))
-    first = digests.groupBy("h").agg(F.min(F.struct("modified_at", "file_path")).alias("o"))
-    cands = digests.join(first, "h").where(F.col("file_path") != F.col("o.file_path")).select(
-        "file_path", "modified_at", F.col("o.file_path").alias("original_path")
-    )
-    bodies = files.select("file_path", "body")
-    orig = files.select(F.col("file_path").alias("original_path"), F.col("body").alias("original_body"))
-    checked = cands.join(bodies, "file_path").join(orig, "original_path").where(F.col("body") == F.col("original_body"))
-    return checked.select("file_path", "modified_at", "original_path")
+    Bodies are known by their SHA-256 and length, so none of them is ever shuffled."""
+    body = [F.sha2(F.encode("body", "UTF-8"), 256).alias("digest"), F.length("body").alias("length")]
+    files = read_reading_files(spark, data_dir).select("file_path", "modified_at", *body)
+    first = files.groupBy("digest", "length").agg(F.min(F.struct("modified_at", "file_path"))["file_path"].alias("original_path"))
+    return files.join(first, ["digest", "length"]).where("file_path != original_path").select("file_path", "modified_at", "original_path")
 
 
 def reading_late_arrivals(spark: SparkSession, data_dir: str, days: int = 2) -> DataFrame:
