@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.messages import ENVELOPE_SCHEMA
+from keyedflow.workspace import named_in
 
 
 def read_topic(
@@ -33,7 +34,7 @@ def read_topic(
     """Records of ``topic`` (all topics when None) with the full envelope.
 
     ``source`` is the Kafka bootstrap servers for ``fmt="kafka"``, else the topic folder;
-    ``glob`` restricts the files of the folder that are read."""
+    ``glob`` restricts what is read of the folder to the files, or folders of files, of that name."""
     reader = spark.readStream if stream else spark.read
     if fmt == "kafka":
         r = reader.format("kafka").option("kafka.bootstrap.servers", source).option("failOnDataLoss", "false")
@@ -42,11 +43,9 @@ def read_topic(
             r = r.option(k, v)
         return r.load()
     r = reader.schema(ENVELOPE_SCHEMA)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     for k, v in options.items():
         r = r.option(k, v)
-    df = r.parquet(source)
+    df = r.parquet(named_in(source, glob) if glob else source)
     return df.where(F.col("topic") == F.lit(topic)) if topic else df
 
 
