@@ -27,6 +27,12 @@ def test_change_feed(spark, folder):
     assert sorted(map(tuple, changes)) == [("insert", f"n{i}", i) for i in range(6)]
 
 
+def test_envelopes(spark, folder):
+    records = streams.topic_envelope_read(spark, folder).select("topic", "offset", "value", "timestampType").collect()
+    assert sorted((r.topic, r.offset, r.timestampType) for r in records) == [(PERSON_TOPIC, i, 0) for i in range(6)]
+    assert all(b'"n%d"' % r.offset in r.value for r in records)
+
+
 def test_other_tables(spark, scratch):
     spark.range(9).repartition(3).write.parquet(f"{scratch}/numbers.parquet")
     spark.range(5).write.parquet(f"{scratch}/more_numbers.parquet")
