@@ -33,6 +33,11 @@ def test_envelopes(spark, folder):
     assert all(b'"n%d"' % r.offset in r.value for r in records)
 
 
+def test_raw_landing(spark, folder):
+    landed = streams.topic_raw_landing(spark, folder).select("topic", "day", "offset").collect()
+    assert sorted(map(tuple, landed)) == [(PERSON_TOPIC, MOMENT.date(), i) for i in range(6)]
+
+
 def test_other_tables(spark, scratch):
     spark.range(9).repartition(3).write.parquet(f"{scratch}/numbers.parquet")
     spark.range(5).write.parquet(f"{scratch}/more_numbers.parquet")
