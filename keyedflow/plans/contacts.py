@@ -81,13 +81,18 @@ def phone_values(fields: DataFrame) -> DataFrame:
 
 
 def contact_values(fields: DataFrame) -> DataFrame:
-    """``doc_key, kind, value``: non-empty addresses and numbers as comparable values.
-    A phone value is ``country_cd:number``; neither part can hold a colon."""
-    emails = email_values(fields).where(F.col("email") != "").select(KEY, F.lit("email").alias("kind"), F.col("email").alias("value"))
-    phones = phone_values(fields).where(F.col("phone_num") != "").select(
-        KEY, F.lit("phone").alias("kind"), F.concat_ws(":", "country_cd", "phone_num").alias("value")
-    )
-    return emails.unionByName(phones)
+    """``doc_key, kind, value``: the non-empty addresses and numbers of each row as comparable values, each once.
+    A phone value is ``country_cd:number``; neither part can hold a colon.
+
+    Repeats go within the row, so that no task has to remember all the values it meets."""
+
+    def each(kind: str, values: Column) -> Column:
+        return F.transform(F.array_distinct(values), lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
+
+    pairs = F.arrays_zip(F.col(PHONE_COUNTRY_CD).alias("c"), F.col(PHONE_NUM).alias("n"))
+    phones = F.transform(F.filter(pairs, lambda p: p["n"] != ""), lambda p: F.concat_ws(":", p["c"], p["n"]))
+    values = F.concat(each("email", F.filter(EMAIL_ADDR, lambda e: e != "")), each("phone", phones))
+    return fields.select(KEY, _explode(values).alias("v")).where(F.col("v").isNotNull()).select(KEY, "v.kind", "v.value")
 
 
 # --- jobs -------------------------------------------------------------------------------------
@@ -185,7 +190,7 @@ def phone_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_contact_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses and numbers found in at least two documents."""
-    values = contact_values(contact_fields(read_contact_docs(spark, data_dir))).distinct()
+    values = contact_values(contact_fields(read_contact_docs(spark, data_dir)))
     counted = values.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("doc_count"))
     return counted.where(F.col("doc_count") >= 2)
 
