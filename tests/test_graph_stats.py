@@ -55,3 +55,9 @@ def test_power_of_two_bucket(spark):
     df = spark.createDataFrame([(v,) for v in vals], "lag_ms long")
     got = [r.b for r in df.select(power_of_two_bucket("lag_ms").alias("b")).collect()]
     assert got == [-1 if v < 0 else 0 if v == 0 else 1 << (v.bit_length() - 1) for v in vals]
+
+
+def test_repeated_links(spark):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    links = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), ("c", "y"), ("c", "y"), ("c", None)], "node string, value string")
+    assert {tuple(r) for r in connected_components(nodes, links).collect()} == {("a", "a", 1), ("b", "b", 2), ("c", "b", 2)}
