@@ -100,7 +100,7 @@ def test_crosswalk(spark, tables):
 
 
 def test_values_of_a_document_come_once(spark):
-    rows = [("d", "a@x.test:1,:2,a@x.test:3,b@x.test", "home:1:55,work:1:55,fax:1:,home:44:55")]  # made-up addresses and numbers
+    rows = [("d", "a@x.test:1,:2,a@x.test:3,b@x.test", "home:1:55,work:1:55,fax:1::x,home:44:55")]  # made-up addresses and numbers
     docs = spark.createDataFrame(rows, "doc_key string, email_hist string, phn_hist string").selectExpr("*", "timestamp_seconds(1) updated_at")
     found = sorted(tuple(r) for r in contacts.contact_values(contacts.contact_fields(docs)).collect())
     assert found == [("d", "email", "a@x.test"), ("d", "email", "b@x.test"), ("d", "phone", "1:55"), ("d", "phone", "44:55")]
