@@ -47,7 +47,7 @@ def person_table_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change rows each micro-batch of the person ingest produced: ``batch_id, change
     (insert or update), firstname, lastname, birthdate, timestamp, partition, offset``."""
     root = run_person_ingest(spark, data_dir)
-    return S.read_batches(spark, f"{root}/changes").select(
+    return S.read_batches(spark, f"{root}/changes", S.CHANGES_SCHEMA).select(
         "batch_id", "change", "firstname", "lastname", "birthdate", "timestamp", "partition", "offset"
     )
 

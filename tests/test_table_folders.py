@@ -1,6 +1,7 @@
 """Streams over tables that are folders of part files."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ def folder(spark, scratch):
     return scratch
 
 
+@pytest.fixture()
+def silent(scratch):
+    """A data folder whose topic has no records yet."""
+    (Path(scratch) / "topic_messages.parquet").mkdir()
+    return scratch
+
+
 def test_change_feed(spark, folder):
     changes = streams.person_table_change_feed(spark, folder).select("change", "firstname", "offset").collect()
     assert sorted(map(tuple, changes)) == [("insert", f"n{i}", i) for i in range(6)]
@@ -33,6 +41,11 @@ def test_envelopes(spark, folder):
     assert all(b'"n%d"' % r.offset in r.value for r in records)
 
 
+@pytest.mark.parametrize("job", [streams.topic_envelope_read, streams.person_table_change_feed])
+def test_no_records_yet(spark, silent, job):
+    assert job(spark, silent).collect() == []
+
+
 def test_raw_landing(spark, folder):
     landed = streams.topic_raw_landing(spark, folder).select("topic", "day", "offset").collect()
     assert sorted(map(tuple, landed)) == [(PERSON_TOPIC, MOMENT.date(), i) for i in range(6)]
