@@ -51,6 +51,11 @@ def test_raw_landing(spark, folder):
     assert sorted(map(tuple, landed)) == [(PERSON_TOPIC, MOMENT.date(), i) for i in range(6)]
 
 
+def test_nothing_to_land_yet(spark, silent):
+    landed = streams.topic_raw_landing(spark, silent)
+    assert landed.collect() == [] and "day" in landed.columns
+
+
 def test_other_tables(spark, scratch):
     spark.range(9).repartition(3).write.parquet(f"{scratch}/numbers.parquet")
     spark.range(5).write.parquet(f"{scratch}/more_numbers.parquet")
