@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import ctypes
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.llm.tables import in_fold
 
 
+def return_freed_memory() -> None:
+    """Hand freed memory back to the system, where the C library can do so.
+
+    Fitting frees many large arrays in the driver, and the C library would keep most of that memory for
+    as long as the session lasts.
+    """
+    trim = getattr(ctypes.pythonapi, "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, held_out: tuple[int, int]) -> list[tuple[str, int]]:
     """Whole texts and labels of at most ``most`` labelled documents outside the held-out fold.
 

@@ -8,21 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _PAGE = 32768  # bits in one value of bitmap_construct_agg
+#: Bits that the driver receives at once.
+_AT_ONCE = 1 << 25
 
 
 def share_bits(slots: DataFrame, size: int) -> Broadcast:
     """A broadcast table of ``size`` bits in which every value of the column ``slot`` is set.
 
     The bits are gathered on the executors; the driver receives ``size / 8`` bytes at most,
-    whatever the number of rows.
+    whatever the number of rows, and a part of them at a time.
     """
     pages = (
         slots.groupBy(F.expr(f"slot div {_PAGE}").alias("page"))
         .agg(F.bitmap_construct_agg(F.col("slot") % _PAGE).alias("bits"))
-        .collect()
+        .repartition(max(1, size // _AT_ONCE))
     )
     table = np.zeros(max(size, _PAGE) // 8, np.uint8)
-    for page, bits in pages:
+    for page, bits in pages.toLocalIterator():
         at = page * _PAGE // 8
         table[at : at + len(bits)] = np.frombuffer(bytes(bits), np.uint8)[: len(table) - at]
     return slots.sparkSession.sparkContext.broadcast(table)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm import words
-from keyedflow.llm.samples import labelled_sample
+from keyedflow.llm.samples import labelled_sample, return_freed_memory
 from keyedflow.llm.tables import in_fold, read_table
 
 #: Words in one chain; a longer text is tagged as several chains.
@@ -38,10 +38,25 @@ class Forms:
     keys: np.ndarray
     which: np.ndarray
 
-    @property
-    def slots(self) -> np.ndarray:
-        """Where the weights of the features stand."""
-        return (self.keys >> np.uint64(65 - _SLOTS.bit_length())).astype(np.int32)
+
+@dataclass
+class Sample:
+    """Distinct words of all texts to learn from, by ascending hash, with their features; which word is which; and per text the range of its words."""
+
+    hashes: np.ndarray
+    keys: np.ndarray
+    which: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    def text_of(self) -> np.ndarray:
+        """Index of each word's text."""
+        return np.repeat(np.arange(len(self.first), dtype=np.int32), self.last - self.first)
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    """Where the weights of the features stand."""
+    return (keys >> np.uint64(65 - _SLOTS.bit_length())).astype(np.int32)
 
 
 def _forms(block: words.Block) -> Forms:
@@ -55,7 +70,25 @@ def _forms(block: words.Block) -> Forms:
     return Forms(found, words.mix(np.stack(parts, 1)), which)
 
 
-def _chains(found: words.Words) -> tuple[np.ndarray, np.ndarray]:
+def _sample(texts: pa.Array) -> Sample:
+    """The words of all texts.  They are split block by block, so only one number is kept for each word."""
+    hashes, keys, which, first, last, many, forms_before = [], [], [], [], [], 0, 0
+    for block in words.blocks(texts):
+        forms = _forms(block)
+        names = np.empty(len(forms.keys), np.uint64)
+        names[forms.which] = forms.found.hashes
+        hashes.append(names)
+        keys.append(forms.keys)
+        which.append((forms.which + forms_before).astype(np.int32))
+        first.append(forms.found.first + many)
+        last.append(forms.found.last + many)
+        many, forms_before = many + len(forms.which), forms_before + len(names)
+    distinct, at, same = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    same = same.astype(np.int32)
+    return Sample(distinct, np.concatenate(keys)[at], np.concatenate([same[part] for part in which]), np.concatenate(first), np.concatenate(last))
+
+
+def _chains(found: words.Words | Sample) -> tuple[np.ndarray, np.ndarray]:
     """Word indexes by position in the chain and chain, -1 beyond its end."""
     count = found.last - found.first
     pieces = -(-count // CHAIN)
@@ -75,7 +108,7 @@ class Field:
     steps: np.ndarray
 
     def scores(self, forms: Forms) -> np.ndarray:
-        return (self.weights[forms.slots].sum(1) + self.bias)[forms.which]
+        return (self.weights[_slots(forms.keys)].sum(1) + self.bias)[forms.which]
 
     def marginals(self, score: np.ndarray, chains: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
         """Probability of each word to be toxic; adds expected steps to ``pairs`` when given."""
@@ -94,44 +127,49 @@ class Field:
             behind[t] = np.where(there[t + 1], (step[1, 0] + step[1, 1] * nxt) / (step[0, 0] + step[0, 1] * nxt), 1.0)
         if pairs is not None:
             nxt, both = lift[1:] * behind[1:], there[1:]
-            joint = np.stack([np.full_like(nxt, step[0, 0]), step[0, 1] * nxt, ahead[:-1] * step[1, 0], ahead[:-1] * step[1, 1] * nxt])
-            pairs += ((joint / joint.sum(0)) * both).sum((1, 2)).reshape(2, 2)
+            joint = [
+                lambda: np.full_like(nxt, step[0, 0]),
+                lambda: step[0, 1] * nxt,
+                lambda: ahead[:-1] * step[1, 0],
+                lambda: ahead[:-1] * step[1, 1] * nxt,
+            ]
+            total = joint[0]()
+            for part in joint[1:]:
+                total += part()
+            pairs += np.array([(part() / total * both).sum() for part in joint]).reshape(2, 2)  # one at a time, to take less memory
         odds = ahead * behind
         out = np.empty(len(score))
         out[chains[there]] = (odds / (1 + odds))[there]
         return out
 
 
-def _distinct_texts(found: words.Words) -> np.ndarray:
+def _distinct_texts(sample: Sample) -> np.ndarray:
     """Texts that are no near copies of an earlier one: their smallest hashes of three words differ."""
     seen: set[tuple[int, int]] = set()
     keep = []
     salts = words.mix(np.arange(1, 5, dtype=np.uint64))
-    runs = words.grams(found.hashes, 3)
-    for i, (a, b) in enumerate(zip(found.first, found.last, strict=True)):
-        marks = [(k, int(words.mix(runs[a : b - 2] ^ salt).min())) for k, salt in enumerate(salts)] if b - a > 2 else []
+    for i, (a, b) in enumerate(zip(sample.first, sample.last, strict=True)):
+        runs = words.grams(sample.hashes[sample.which[a:b]], 3)
+        marks = [(k, int(words.mix(runs ^ salt).min())) for k, salt in enumerate(salts)] if len(runs) else []
         if not seen.intersection(marks):
             keep.append(i)
         seen.update(marks)
     return np.array(keep, np.int64)
 
 
-def _toxic_forms(forms: Forms, toxic: np.ndarray) -> np.ndarray:
+def _toxic_forms(sample: Sample, toxic: np.ndarray) -> np.ndarray:
     """Whether each word form has one of the features that explain the toxic documents.
 
     Features seen in many toxic documents and (almost) no other count at once; the documents left
     are explained greedily, by the feature that most of them share.  A feature must occur in so many
     toxic documents that fewer than one would do so alone by chance.
     """
-    found = forms.found
-    texts = np.zeros(len(found.first), bool)
-    texts[_distinct_texts(found)] = True
-    seen = np.unique(found.text_of() * len(forms.keys) + forms.which)
-    owner, form = seen // len(forms.keys), seen % len(forms.keys)
-    owner, form = owner[texts[owner]], form[texts[owner]]
+    texts = _distinct_texts(sample)
+    seen = [np.unique(sample.which[sample.first[i] : sample.last[i]]) for i in texts]
+    owner, form = np.repeat(texts, [len(forms) for forms in seen]), np.concatenate(seen)
     rate = toxic[texts].mean()
     by_count, docs, keys = np.zeros(len(toxic) + 1, np.int64), [], []
-    for kind in forms.keys.T:  # one kind of feature at a time, as most of them are soon left out
+    for kind in sample.keys.T:  # one kind of feature at a time, as most of them are soon left out
         kind, local = np.unique(kind, return_inverse=True)
         pairs = np.unique(owner * len(kind) + local[form])
         doc, feature = pairs // len(kind), pairs % len(kind)
@@ -142,7 +180,7 @@ def _toxic_forms(forms: Forms, toxic: np.ndarray) -> np.ndarray:
         keys.append(kind[feature[telling]])
     docs, (keys, feature) = np.concatenate(docs), np.unique(np.concatenate(keys), return_inverse=True)
     if not len(keys):
-        return np.zeros(len(forms.keys), bool)
+        return np.zeros(len(sample.keys), bool)
     total = np.bincount(feature)
     least = next((k for k in range(3, len(by_count)) if by_count[k] * rate**k < 1), len(by_count))
     marks = total >= max(8, least)
@@ -152,41 +190,59 @@ def _toxic_forms(forms: Forms, toxic: np.ndarray) -> np.ndarray:
         gain = np.bincount(feature[open_docs[docs]], minlength=len(keys))
         best = int(gain.argmax())
         if gain[best] < least:
-            return np.isin(forms.keys, keys[marks]).any(1)
+            return np.isin(sample.keys, keys[marks]).any(1)
         marks[best] = True
         open_docs[docs[feature == best]] = False
 
 
-def train_field(sample: list[tuple[str, int]], rounds: int = 40, most_chains: int = 12_000) -> Field:
-    """Fit the field on labelled texts; without any toxic text every word is plain.
+@dataclass
+class Lesson:
+    """Chains of tagged words to learn from.  Their words are numbered anew; ``steps`` counts the steps between tags."""
 
-    It sees every chain with a toxic word, and others up to ``most_chains``, spread over all texts.
-    """
-    field = Field(np.zeros(_SLOTS), -6.0, np.zeros((2, 2)))
-    block = next(words.blocks(pa.array([t for t, _ in sample], pa.string()), 1 << 62), None)
-    toxic = np.array([bool(y) for _, y in sample])
-    if block is None or not toxic.any():
-        return field
-    forms = _forms(block)
-    if not len(forms.which):
-        return field
-    owner = forms.found.text_of()
-    tags = _toxic_forms(forms, toxic)[forms.which] & toxic[owner]
-    chains, text = _chains(forms.found)
+    chains: np.ndarray
+    tags: np.ndarray
+    which: np.ndarray
+    keys: np.ndarray
+    steps: np.ndarray
+
+
+def _lesson(seen: Sample, toxic: np.ndarray, most_chains: int) -> Lesson:
+    """Every chain with a toxic word, and others up to ``most_chains``, spread over all texts."""
+    tags = _toxic_forms(seen, toxic)[seen.which] & toxic[seen.text_of()]
+    chains, text = _chains(seen)
     telling = (tags[chains] & (chains >= 0)).any(0)
     others = np.flatnonzero(~telling & ~toxic[text])
     others = others[:: max(1, -(-len(others) // most_chains))]
     chains = chains[:, np.concatenate([np.flatnonzero(telling), others])]
     there = chains >= 0
-    y, both = (there & tags[chains]).astype(np.int64), there[1:]
-    observed = np.array([[(both & (y[:-1] == i) & (y[1:] == j)).sum() for j in (0, 1)] for i in (0, 1)], float)
+    y, both = there & tags[chains], there[1:]
+    steps = np.array([[(both & (y[:-1] == i) & (y[1:] == j)).sum() for j in (False, True)] for i in (False, True)], float)
 
     used, local = np.unique(chains[there], return_inverse=True)
-    chains = np.where(there, 0, -1)
+    chains = np.where(there, 0, -1).astype(np.int32)
     chains[there] = local
-    tags, (which_forms, which) = tags[used], np.unique(forms.which[used], return_inverse=True)
-    slots, names = np.unique(forms.slots[which_forms], return_inverse=True)
-    names = names.reshape(len(which_forms), -1)
+    forms, which = np.unique(seen.which[used], return_inverse=True)
+    return Lesson(chains, tags[used], which.astype(np.int32), seen.keys[forms], steps)
+
+
+def train_field(sample: list[tuple[str, int]], rounds: int = 40, most_chains: int = 12_000) -> Field:
+    """Fit the field on labelled texts; without any toxic text every word is plain.
+
+    It sees every chain with a toxic word, and others up to ``most_chains``, spread over all texts.
+    """
+    field = Field(np.zeros(_SLOTS), -6.0, np.zeros((2, 2)))
+    toxic = np.array([bool(y) for _, y in sample])
+    if not toxic.any():
+        return field
+    seen = _sample(pa.array([t for t, _ in sample], pa.string()))
+    if not len(seen.which):
+        return field
+    lesson = _lesson(seen, toxic, most_chains)
+    del seen
+    return_freed_memory()
+    chains, tags, which, observed = lesson.chains, lesson.tags, lesson.which, lesson.steps
+    slots, names = np.unique(_slots(lesson.keys), return_inverse=True)
+    names = names.reshape(lesson.keys.shape)
     weights, bias, steps = np.zeros(len(slots)), field.bias, field.steps
     firsts, seconds = [np.zeros(len(slots)), 0.0, np.zeros((2, 2))], [np.zeros(len(slots)), 0.0, np.zeros((2, 2))]
     scale = max(1.0, float(tags.sum()))
@@ -194,7 +250,7 @@ def train_field(sample: list[tuple[str, int]], rounds: int = 40, most_chains: in
         expected = np.zeros((2, 2))
         field = Field(weights, bias, steps)
         miss = tags - field.marginals((weights[names].sum(1) + bias)[which], chains, expected)
-        by_form = np.bincount(which, miss, len(which_forms))
+        by_form = np.bincount(which, miss, len(names))
         slope = np.bincount(names.ravel(), np.repeat(by_form, names.shape[1]), len(slots))
         moves = []
         for i, g in enumerate([slope / scale - 1e-4 * weights, miss.sum() / scale, (observed - expected) / scale]):  # Adam
@@ -247,7 +303,9 @@ def toxicity_scores(docs: DataFrame, field: Field, keep: tuple[str, ...] = ("doc
 
 def fit(spark: SparkSession, docs: DataFrame, data_dir: str, most: int = 4000) -> Field:
     """Train on at most ``most`` labelled documents, none of them from the held-out third."""
-    return train_field(labelled_sample(docs, read_table(spark, data_dir, "labels"), "toxic", most, (3, 1)))
+    field = train_field(labelled_sample(docs, read_table(spark, data_dir, "labels"), "toxic", most, (3, 1)))
+    return_freed_memory()
+    return field
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
